@@ -1,0 +1,122 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, used to test them.
+
+Each statement reads the stored tables registered as views under their own
+names (``news_messages``, ``article_topics``) and returns the job's columns.
+"""
+
+# Parsed messages, the earliest valid version of each article, and its topic.
+ARTICLE_CTES = """
+msg AS (
+  SELECT "partition", "offset", "timestamp", decode(value) AS v FROM news_messages
+),
+parsed AS (
+  SELECT "partition", "offset", "timestamp",
+         CASE WHEN v IS NOT NULL AND json_valid(v) AND json_type(v::JSON) = 'OBJECT' THEN v::JSON END AS j
+  FROM msg
+),
+art AS (
+  SELECT "partition", "offset", "timestamp", j IS NOT NULL AS parse_ok,
+         j->>'id' AS id, j->>'url' AS url, j->>'title' AS title, j->>'description' AS description,
+         j->>'content' AS content, j->>'source' AS source, j->>'category' AS category,
+         j->>'imageUrl' AS imageUrl,
+         TRY_CAST(j->>'publishTime' AS BIGINT) AS publishTime, TRY_CAST(j->>'crawlTime' AS BIGINT) AS crawlTime
+  FROM parsed
+),
+valid AS (
+  SELECT * FROM art
+  WHERE parse_ok AND id IS NOT NULL AND url IS NOT NULL AND title IS NOT NULL AND content IS NOT NULL
+    AND source IS NOT NULL AND crawlTime IS NOT NULL
+),
+first_valid AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") AS rn FROM valid)
+  WHERE rn = 1
+),
+topic_articles AS (
+  SELECT f.*, t.cluster_id FROM first_valid f JOIN article_topics t ON f.id = t.article_id
+)
+"""
+
+WINDOWED_CTE = """
+windowed AS (
+  SELECT make_timestamp(((crawlTime // 1000) // 60 * 60 - 60 * k) * 1000000) AS window_start, *
+  FROM topic_articles, range(0, 10) AS r(k)
+),
+stats AS (
+  SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, cluster_id,
+         count(*) AS article_count, count(DISTINCT source) AS source_count,
+         list_sort(list(title)) AS titles, list_sort(list(DISTINCT source)) AS sources,
+         first(category ORDER BY crawlTime, id) AS category,
+         min(publishTime) AS earliest_publish, max(publishTime) AS latest_publish,
+         first(imageUrl ORDER BY crawlTime, id) AS image_url,
+         first(title ORDER BY crawlTime, id) AS title
+  FROM windowed GROUP BY window_start, cluster_id
+)
+"""
+
+WINDOW_TOPIC_STATS_SQL = f"""
+WITH {ARTICLE_CTES}, {WINDOWED_CTE}
+SELECT window_start, window_end, cluster_id, article_count, source_count,
+       0.4 * article_count + 0.3 * 100 * (article_count / 10.0) + 0.3 * 10 * source_count AS score
+FROM stats
+"""
+
+TRENDING_BATCH_SQL = f"""
+WITH {ARTICLE_CTES}, {WINDOWED_CTE},
+scored AS (
+  SELECT *, article_count / 10.0 AS velocity,
+         0.4 * article_count + 0.3 * 100 * (article_count / 10.0) + 0.3 * 10 * source_count AS trending_score
+  FROM stats WHERE article_count >= 3 AND source_count >= 2
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY trending_score DESC, cluster_id) AS rank FROM scored
+)
+SELECT window_start, window_end, cluster_id, article_count, source_count, titles, sources, category,
+       earliest_publish, latest_publish, image_url, velocity, trending_score, title, rank
+FROM ranked WHERE rank <= 50
+"""
+
+DEDUP_BY_CONTENT_SQL = f"""
+WITH {ARTICLE_CTES},
+first_any AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") AS rn
+    FROM art WHERE parse_ok AND id IS NOT NULL)
+  WHERE rn = 1
+),
+hashed AS (SELECT *, md5(content) AS content_hash FROM first_any)
+SELECT content_hash, first(id ORDER BY crawlTime NULLS FIRST, id) AS id,
+       first(crawlTime ORDER BY crawlTime NULLS FIRST, id) AS crawlTime, count(*) AS group_size
+FROM hashed GROUP BY content_hash
+"""
+
+VALIDATE_ARTICLES_SQL = f"""
+WITH {ARTICLE_CTES}
+SELECT "partition", "offset", id,
+       CASE WHEN NOT parse_ok THEN 'unparseable'
+            WHEN id IS NULL THEN 'missing:id' WHEN url IS NULL THEN 'missing:url'
+            WHEN title IS NULL THEN 'missing:title' WHEN content IS NULL THEN 'missing:content'
+            WHEN source IS NULL THEN 'missing:source' WHEN crawlTime IS NULL THEN 'missing:crawlTime' END AS reason,
+       reason IS NULL AS valid
+FROM art
+"""
+
+COUNT_ARTICLES_SQL = f"""
+WITH {ARTICLE_CTES}
+SELECT count(DISTINCT id) AS articles FROM valid
+"""
+
+CLUSTER_QUALITY_SQL = f"""
+WITH {ARTICLE_CTES}
+SELECT cluster_id, count(*) AS size, count(DISTINCT source) AS source_count,
+       count(*) * count(DISTINCT source) / ((max(publishTime) - min(publishTime)) / 3600000.0 + 1) AS quality
+FROM topic_articles GROUP BY cluster_id
+"""
+
+TOPIC_CLUSTER_STATS_SQL = f"""
+WITH {ARTICLE_CTES}
+SELECT cluster_id, count(*) AS cluster_size, list_sort(list(title)) AS titles, list_sort(list(source)) AS sources,
+       min(publishTime) AS earliest_publish, max(publishTime) AS latest_publish,
+       count(DISTINCT source)::INTEGER AS source_diversity, first(title ORDER BY crawlTime, id) AS cluster_label
+FROM topic_articles GROUP BY cluster_id
+"""

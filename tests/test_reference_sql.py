@@ -1,0 +1,69 @@
+"""Jobs against their reference SQL, run by DuckDB over the same stored tables."""
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+import pytest
+
+from newsprism.plans import articles, reference_sql, topics, trending
+
+TABLES = ["news_messages", "article_topics"]
+
+CASES = [
+    ("trending_batch", trending.trend_rows, reference_sql.TRENDING_BATCH_SQL, ["window_start", "cluster_id"]),
+    ("window_topic_stats", trending.window_topic_stats, reference_sql.WINDOW_TOPIC_STATS_SQL, ["window_start", "cluster_id"]),
+    ("dedup_by_content", articles.dedup_by_content, reference_sql.DEDUP_BY_CONTENT_SQL, ["content_hash"]),
+    ("validate_articles", articles.validate_articles, reference_sql.VALIDATE_ARTICLES_SQL, ["partition", "offset"]),
+    ("count_articles", articles.count_articles, reference_sql.COUNT_ARTICLES_SQL, []),
+    ("cluster_quality", topics.cluster_quality, reference_sql.CLUSTER_QUALITY_SQL, ["cluster_id"]),
+    ("topic_cluster_stats", topics.topic_cluster_stats, reference_sql.TOPIC_CLUSTER_STATS_SQL, ["cluster_id"]),
+]
+
+
+def _duck(folder, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con.execute(sql).fetchdf()
+
+
+def _norm(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, list):
+        return [_norm(x) for x in v]
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if hasattr(v, "to_pydatetime"):
+        v = v.to_pydatetime()
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        v = v.replace(tzinfo=None)
+    return v
+
+
+def _same(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and a == pytest.approx(b, rel=1e-9, abs=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+@pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_root, name, job, sql, key, scale):
+    folder = os.path.join(data_root, scale)
+    expected = _duck(folder, sql)
+    got = job(spark, folder).toPandas()
+    cols = list(expected.columns)
+    assert sorted(got.columns) == sorted(cols)
+    exp_rows = sorted([tuple(_norm(r[c]) for c in cols) for _, r in expected.iterrows()], key=repr)
+    got_rows = sorted([tuple(_norm(r[c]) for c in cols) for _, r in got[cols].iterrows()], key=repr)
+    assert len(got_rows) == len(exp_rows)
+    for g, e in zip(got_rows, exp_rows):
+        assert all(_same(x, y) for x, y in zip(g, e)), (g, e)
