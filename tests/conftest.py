@@ -1,3 +1,4 @@
+import importlib
 import os
 import sys
 import tempfile
@@ -5,7 +6,7 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-build_session = __import__("newsprism.session", fromlist=["build_session"]).build_session
+build_session = importlib.import_module("newsprism.session").build_session
 
 
 @pytest.fixture(scope="session")
