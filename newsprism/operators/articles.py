@@ -37,19 +37,29 @@ def valid_articles(decoded: DataFrame) -> DataFrame:
     return decoded.filter(is_valid_article())
 
 
-def first_versions(decoded: DataFrame, valid_only: bool = True) -> DataFrame:
-    """Per article id, the earliest delivered version (raw fields)."""
+def _payload(columns: list[str] | None) -> list[str]:
+    chosen = [c for c in (columns or ARTICLE_COLUMNS) if c != "id" and c not in DELIVERY_ORDER]
+    return chosen + DELIVERY_ORDER
+
+
+def first_versions(decoded: DataFrame, valid_only: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """Per article id, the earliest delivered version (raw fields).
+
+    ``columns`` limits the fields carried through the shuffle: they travel
+    inside one aggregate struct, where the optimizer cannot prune them.
+    """
     df = valid_articles(decoded) if valid_only else decoded.filter(F.col("parse_ok") & F.col("id").isNotNull())
-    keep = [c for c in ARTICLE_COLUMNS if c != "id"] + DELIVERY_ORDER
-    return pick_version(df, "id", DELIVERY_ORDER, columns=keep)
+    return pick_version(df, "id", DELIVERY_ORDER, columns=_payload(columns))
 
 
-def latest_versions(decoded: DataFrame) -> DataFrame:
+def latest_versions(decoded: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per valid article id, the latest version: greatest (crawlTime, timestamp, partition, offset).
 
     This is the search-ready article index, last write wins.
     """
-    keep = [c for c in ARTICLE_COLUMNS if c != "id"] + DELIVERY_ORDER
+    keep = _payload(columns)
+    if "crawlTime" not in keep:
+        keep = ["crawlTime"] + keep
     return pick_version(valid_articles(decoded), "id", CRAWL_ORDER, latest=True, columns=keep)
 
 

@@ -29,10 +29,12 @@ def window_topic_stats(df: DataFrame, size: str = "10 minutes", slide: str = "1
 
     ``category``, ``image_url`` and ``title`` come from the article with the
     lowest ``(crawlTime, id)``. Set ``with_lists=False`` to skip the title and
-    source arrays when only counts are needed.
+    source arrays when only counts are needed. Distinct sources are counted
+    from a collected set so the whole aggregate stays one partial/final pair
+    around a single exchange (``count_distinct`` would add a second one).
     """
     aggs = [F.count(F.lit(1)).alias("article_count"),
-            F.count_distinct("source").alias("source_count"),
+            F.size(F.collect_set("source")).cast("bigint").alias("source_count"),
             F.min("publishTime").alias("earliest_publish"),
             F.max("publishTime").alias("latest_publish"),
             F.min_by(F.struct(F.col("category"), F.col("imageUrl"), F.col("title")),

@@ -13,7 +13,7 @@ from newsprism.operators import similarity, store
 from newsprism.plans import inputs
 from newsprism.session import run_folder
 from newsprism.sources import lake
-from newsprism.sources.messages import ARTICLE_COLUMNS, encode_messages, write_messages
+from newsprism.sources.messages import ARTICLE_COLUMNS, decode_articles, encode_messages, write_messages
 from newsprism.sources.tables import read_table
 
 # End of the crawl week, the default processing instant (epoch ms).
@@ -31,13 +31,17 @@ def _ts(ms: int) -> dt.datetime:
 
 
 def decode_article_messages(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
-    """Parsed, flattened messages; unparseable ones are also written to a quarantine table."""
-    decoded = inputs.decoded_messages(spark, tables)
+    """Parsed, flattened messages; unparseable ones are also written to a quarantine table.
+
+    The raw value rides along the decode, so the quarantine write is a filter
+    of the same scan rather than a second read joined back.
+    """
+    decoded = decode_articles(read_table(spark, tables, "news_messages"),
+                              keep=("partition", "offset", "timestamp", "value"))
     quarantine = quarantine or run_folder(spark, "quarantine") + "/quarantine"
-    (read_table(spark, tables, "news_messages").select("partition", "offset", "timestamp", "value")
-     .join(decoded.filter(~F.col("parse_ok")).select("partition", "offset"), ["partition", "offset"], "left_semi")
+    (decoded.filter(~F.col("parse_ok")).select("partition", "offset", "timestamp", "value")
      .write.mode("append").parquet(quarantine))
-    return decoded
+    return decoded.drop("value")
 
 
 def validate_articles(spark: SparkSession, tables: str, rejects: str | None = None) -> DataFrame:
@@ -49,12 +53,12 @@ def validate_articles(spark: SparkSession, tables: str, rejects: str | None = No
 
 
 def dedup_by_content(spark: SparkSession, tables: str) -> DataFrame:
-    return arts.dedup_by_content(inputs.first_articles(spark, tables, valid_only=False)).select(
+    return arts.dedup_by_content(inputs.first_articles(spark, tables, valid_only=False, columns=["content", "crawlTime"])).select(
         "content_hash", "id", "crawlTime", "group_size")
 
 
 def simhash_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
-    return inputs.first_articles(spark, tables).select("id", hashing.simhash("content").alias("simhash"))
+    return inputs.first_articles(spark, tables, columns=["content"]).select("id", hashing.simhash("content").alias("simhash"))
 
 
 def near_duplicate_pairs(spark: SparkSession, tables: str, max_distance: int = 3, work: str | None = None) -> DataFrame:
@@ -63,7 +67,7 @@ def near_duplicate_pairs(spark: SparkSession, tables: str, max_distance: int = 3
     Storing them runs the hashing once, instead of once per branch of the
     pair search that reads them.
     """
-    fps = (inputs.first_articles(spark, tables)
+    fps = (inputs.first_articles(spark, tables, columns=["content"])
            .select("id", hashing.simhash_with_tokens("content").alias("_h"))
            .filter(F.col("_h.tokens") > 0).select("id", F.col("_h.simhash").alias("simhash")))
     work = work or run_folder(spark, "near_duplicates")
@@ -72,7 +76,7 @@ def near_duplicate_pairs(spark: SparkSession, tables: str, max_distance: int = 3
 
 
 def similar_title_pairs(spark: SparkSession, tables: str, threshold: float = 0.7) -> DataFrame:
-    return similarity.similar_title_pairs(inputs.first_articles(spark, tables), threshold)
+    return similarity.similar_title_pairs(inputs.first_articles(spark, tables, columns=["title"]), threshold)
 
 
 def cleaned_messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -88,7 +92,7 @@ def clean_article_text(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _first_cleaned(spark: SparkSession, tables: str) -> DataFrame:
-    first = inputs.first_articles(spark, tables, valid_only=False)
+    first = inputs.first_articles(spark, tables, valid_only=False, columns=["content"])
     return first.withColumn("content", text.clean_text("content"))
 
 
@@ -104,7 +108,8 @@ def has_vietnamese_chars(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def embedding_input_text(spark: SparkSession, tables: str) -> DataFrame:
-    return inputs.index_articles(spark, tables).select("id", text.embedding_input().alias("text"))
+    return inputs.index_articles(spark, tables, columns=["title", "description", "content"]).select(
+        "id", text.embedding_input().alias("text"))
 
 
 def filter_by_length(df: DataFrame, col: str = "content", lo: int = 100, hi: int = 50000) -> DataFrame:
@@ -137,7 +142,8 @@ def encode_clean_messages(spark: SparkSession, tables: str, out: str | None = No
 
 
 def load_recent_articles(spark: SparkSession, tables: str, as_of_ms: int = RECENT_AS_OF_MS, hours: int = 24) -> DataFrame:
-    return lake.load_recent(inputs.first_articles(spark, tables), as_of_ms, hours).select(
+    return lake.load_recent(inputs.first_articles(spark, tables, columns=["title", "source", "category", "publishTime", "crawlTime"]),
+                            as_of_ms, hours).select(
         "id", "title", "source", "category", "publishTime", "crawlTime")
 
 
@@ -148,16 +154,17 @@ INDEX_COLUMNS = ARTICLE_COLUMNS
 
 def articles_by_id(spark: SparkSession, tables: str) -> DataFrame:
     history = read_table(spark, tables, "reading_history")
-    return store.articles_by_id(inputs.index_articles(spark, tables), history).select(
+    return store.articles_by_id(inputs.index_articles(spark, tables, columns=["title", "source", "publishTime", "crawlTime"]),
+                                history).select(
         "id", "title", "source", "publishTime", "crawlTime")
 
 
 def search_facets(spark: SparkSession, tables: str) -> DataFrame:
-    return store.search_facets(inputs.index_articles(spark, tables))
+    return store.search_facets(inputs.index_articles(spark, tables, columns=["source", "category"]))
 
 
 def count_articles(spark: SparkSession, tables: str) -> DataFrame:
-    return store.count_articles(inputs.index_articles(spark, tables))
+    return store.count_articles(inputs.index_articles(spark, tables, columns=["crawlTime"]))
 
 
 def expire_articles(spark: SparkSession, tables: str, cutoff_ms: int = EXPIRE_CUTOFF_MS, out: str | None = None) -> DataFrame:
@@ -181,7 +188,7 @@ def upsert_articles(spark: SparkSession, tables: str, split_ms: int = UPSERT_SPL
 def reader_profile_text(spark: SparkSession, tables: str) -> DataFrame:
     from newsprism.operators.recommend import reader_profiles
     history = read_table(spark, tables, "reading_history")
-    return reader_profiles(history, inputs.index_articles(spark, tables)).select("user_id", "reads", "profile_text")
+    return reader_profiles(history, inputs.index_articles(spark, tables, columns=["title"])).select("user_id", "reads", "profile_text")
 
 
 # -- embeddings in the lake ------------------------------------------------------------------------

@@ -15,21 +15,26 @@ def decoded_messages(spark: SparkSession, tables: str) -> DataFrame:
     return decode_articles(read_table(spark, tables, "news_messages"))
 
 
-def first_articles(spark: SparkSession, tables: str, valid_only: bool = True) -> DataFrame:
+# Fields the trend and topic jobs read from an article.
+TOPIC_FIELDS = ["title", "source", "category", "imageUrl", "publishTime", "crawlTime"]
+
+
+def first_articles(spark: SparkSession, tables: str, valid_only: bool = True,
+                   columns: list[str] | None = None) -> DataFrame:
     """Per article id, the earliest delivered version (valid articles only by default)."""
-    return first_versions(decoded_messages(spark, tables), valid_only=valid_only)
+    return first_versions(decoded_messages(spark, tables), valid_only=valid_only, columns=columns)
 
 
-def index_articles(spark: SparkSession, tables: str) -> DataFrame:
+def index_articles(spark: SparkSession, tables: str, columns: list[str] | None = None) -> DataFrame:
     """The search-ready index: per valid id, the latest version."""
-    return latest_versions(decoded_messages(spark, tables))
+    return latest_versions(decoded_messages(spark, tables), columns=columns)
 
 
 def topics(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "article_topics")
 
 
-def topic_articles(spark: SparkSession, tables: str) -> DataFrame:
+def topic_articles(spark: SparkSession, tables: str, columns: list[str] | None = TOPIC_FIELDS) -> DataFrame:
     """Earliest valid version of each article joined to its topic assignment."""
     assigned = topics(spark, tables).select(F.col("article_id").alias("id"), "cluster_id")
-    return first_articles(spark, tables).join(assigned, "id")
+    return first_articles(spark, tables, columns=columns).join(assigned, "id")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, used to test them.
+"""SQL statements (DuckDB dialect) of what several jobs return, used to test them.
 
 Each statement reads the stored tables registered as views under their own
 names (``news_messages``, ``article_topics``) and returns the job's columns.

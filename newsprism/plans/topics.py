@@ -20,7 +20,7 @@ FEATURE_COLUMNS = ("embedding", "features")
 
 def topic_cluster_stats(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Per-topic stats of the stored topic assignment; stats and clustered articles overwritten."""
-    clustered = inputs.topic_articles(spark, tables)
+    clustered = inputs.topic_articles(spark, tables, columns=None)
     out = out or run_folder(spark, "topics")
     lake.overwrite_table(clustered, f"{out}/clustered_articles", drop=FEATURE_COLUMNS)
     return lake.overwrite_table(topics.cluster_stats(clustered).select(*STATS_COLUMNS), f"{out}/cluster_stats")
@@ -41,7 +41,8 @@ def cluster_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def articles_by_cluster(spark: SparkSession, tables: str, limit: int = 10) -> DataFrame:
-    return topics.articles_by_cluster(inputs.index_articles(spark, tables), inputs.topics(spark, tables), limit)
+    return topics.articles_by_cluster(inputs.index_articles(spark, tables, columns=["title", "source", "publishTime"]),
+                                      inputs.topics(spark, tables), limit)
 
 
 # -- clustering runs ---------------------------------------------------------------------------------

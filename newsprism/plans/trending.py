@@ -15,7 +15,7 @@ from newsprism.session import run_folder
 from newsprism.sources import lake
 from newsprism.sources.messages import encode_messages
 
-# Reference instant for recency factors: the end of the crawl week (epoch ms).
+# Instant for recency factors: the end of the crawl week (epoch ms).
 AS_OF_MS = 1773014400000  # 2026-03-09 00:00 UTC
 
 TREND_COLUMNS = ["window_start", "window_end", "cluster_id", "article_count", "source_count", "titles", "sources",
@@ -162,7 +162,8 @@ def list_breaking(spark: SparkSession, tables: str, limit: int | None = 10) -> D
 
 
 def topic_details(spark: SparkSession, tables: str, limit: int = 10) -> DataFrame:
-    newest = topics.articles_by_cluster(inputs.index_articles(spark, tables), inputs.topics(spark, tables), limit)
+    newest = topics.articles_by_cluster(inputs.index_articles(spark, tables, columns=["title", "source", "publishTime"]),
+                                        inputs.topics(spark, tables), limit)
     return serving.topic_details(served_rows(spark, tables), newest)
 
 
@@ -172,6 +173,6 @@ def trending_by_category(spark: SparkSession, tables: str, n: int = 5) -> DataFr
 
 
 def update_trending_scores(spark: SparkSession, tables: str) -> DataFrame:
-    result = serving.update_trending_scores(inputs.index_articles(spark, tables), inputs.topics(spark, tables),
+    result = serving.update_trending_scores(inputs.index_articles(spark, tables, columns=["crawlTime"]), inputs.topics(spark, tables),
                                             served_rows(spark, tables))
     return result.select("id", "crawlTime", "trending_score")

@@ -60,3 +60,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     removes or overwrites what an earlier run wrote.
     """
     return f"{work_root(spark)}/newsprism/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> str:
+    """Use ``folder`` as the checkpoint folder only when the session names none; return the one in use."""
+    current = spark.conf.get("spark.checkpoint.dir", None)
+    if not current:
+        try:
+            current = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            current = None  # not every deployment exposes it
+    if not current:
+        spark.sparkContext.setCheckpointDir(folder)
+        current = folder
+    return current

@@ -6,17 +6,15 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-build_session = importlib.import_module("newsprism.session").build_session
+_session = importlib.import_module("newsprism.session")
+build_session, ensure_checkpoint_dir = _session.build_session, _session.ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", app_name="newsprism-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same stored tables."""
+"""Jobs against their SQL statements, run by DuckDB over the same stored tables."""
 
 import math
 import os
@@ -7,18 +7,18 @@ import duckdb
 import pandas as pd
 import pytest
 
-from newsprism.plans import articles, reference_sql, topics, trending
+from newsprism.plans import articles, sql_statements, topics, trending
 
 TABLES = ["news_messages", "article_topics"]
 
 CASES = [
-    ("trending_batch", trending.trend_rows, reference_sql.TRENDING_BATCH_SQL, ["window_start", "cluster_id"]),
-    ("window_topic_stats", trending.window_topic_stats, reference_sql.WINDOW_TOPIC_STATS_SQL, ["window_start", "cluster_id"]),
-    ("dedup_by_content", articles.dedup_by_content, reference_sql.DEDUP_BY_CONTENT_SQL, ["content_hash"]),
-    ("validate_articles", articles.validate_articles, reference_sql.VALIDATE_ARTICLES_SQL, ["partition", "offset"]),
-    ("count_articles", articles.count_articles, reference_sql.COUNT_ARTICLES_SQL, []),
-    ("cluster_quality", topics.cluster_quality, reference_sql.CLUSTER_QUALITY_SQL, ["cluster_id"]),
-    ("topic_cluster_stats", topics.topic_cluster_stats, reference_sql.TOPIC_CLUSTER_STATS_SQL, ["cluster_id"]),
+    ("trending_batch", trending.trend_rows, sql_statements.TRENDING_BATCH_SQL, ["window_start", "cluster_id"]),
+    ("window_topic_stats", trending.window_topic_stats, sql_statements.WINDOW_TOPIC_STATS_SQL, ["window_start", "cluster_id"]),
+    ("dedup_by_content", articles.dedup_by_content, sql_statements.DEDUP_BY_CONTENT_SQL, ["content_hash"]),
+    ("validate_articles", articles.validate_articles, sql_statements.VALIDATE_ARTICLES_SQL, ["partition", "offset"]),
+    ("count_articles", articles.count_articles, sql_statements.COUNT_ARTICLES_SQL, []),
+    ("cluster_quality", topics.cluster_quality, sql_statements.CLUSTER_QUALITY_SQL, ["cluster_id"]),
+    ("topic_cluster_stats", topics.topic_cluster_stats, sql_statements.TOPIC_CLUSTER_STATS_SQL, ["cluster_id"]),
 ]
 
 
@@ -56,7 +56,7 @@ def _same(a, b):
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, name, job, sql, key, scale):
+def test_job_matches_sql_statements(spark, data_root, name, job, sql, key, scale):
     folder = os.path.join(data_root, scale)
     expected = _duck(folder, sql)
     got = job(spark, folder).toPandas()
