@@ -7,18 +7,40 @@ import duckdb
 import pandas as pd
 import pytest
 
-from newsprism.plans import articles, sql_statements, topics, trending
+from newsprism.plans import articles, sql_statements as sql, topics, trending
 
-TABLES = ["news_messages", "article_topics"]
+TABLES = ["news_messages", "article_topics", "reading_history"]
 
 CASES = [
-    ("trending_batch", trending.trend_rows, sql_statements.TRENDING_BATCH_SQL, ["window_start", "cluster_id"]),
-    ("window_topic_stats", trending.window_topic_stats, sql_statements.WINDOW_TOPIC_STATS_SQL, ["window_start", "cluster_id"]),
-    ("dedup_by_content", articles.dedup_by_content, sql_statements.DEDUP_BY_CONTENT_SQL, ["content_hash"]),
-    ("validate_articles", articles.validate_articles, sql_statements.VALIDATE_ARTICLES_SQL, ["partition", "offset"]),
-    ("count_articles", articles.count_articles, sql_statements.COUNT_ARTICLES_SQL, []),
-    ("cluster_quality", topics.cluster_quality, sql_statements.CLUSTER_QUALITY_SQL, ["cluster_id"]),
-    ("topic_cluster_stats", topics.topic_cluster_stats, sql_statements.TOPIC_CLUSTER_STATS_SQL, ["cluster_id"]),
+    ("trending_batch", trending.trend_rows, sql.TRENDING_BATCH_SQL, ["window_start", "cluster_id"]),
+    ("window_topic_stats", trending.window_topic_stats, sql.WINDOW_TOPIC_STATS_SQL, ["window_start", "cluster_id"]),
+    ("dedup_by_content", articles.dedup_by_content, sql.DEDUP_BY_CONTENT_SQL, ["content_hash"]),
+    ("validate_articles", articles.validate_articles, sql.VALIDATE_ARTICLES_SQL, ["partition", "offset"]),
+    ("count_articles", articles.count_articles, sql.COUNT_ARTICLES_SQL, []),
+    ("cluster_quality", topics.cluster_quality, sql.CLUSTER_QUALITY_SQL, ["cluster_id"]),
+    ("topic_cluster_stats", topics.topic_cluster_stats, sql.TOPIC_CLUSTER_STATS_SQL, ["cluster_id"]),
+    ("zscore_spikes", trending.zscore_spikes, sql.ZSCORE_SPIKES_SQL, []),
+    ("moving_average_spikes", trending.moving_average_spikes, sql.MOVING_AVERAGE_SPIKES_SQL, []),
+    ("first_occurrence", trending.first_occurrence, sql.FIRST_OCCURRENCE_SQL, []),
+    ("rapid_growth", trending.rapid_growth, sql.RAPID_GROWTH_SQL, []),
+    ("boost_spikes", trending.boost_spikes, sql.BOOST_SPIKES_SQL, []),
+    ("top_trending", trending.top_trending, sql.TOP_TRENDING_SQL, []),
+    ("category_trending", trending.category_trending, sql.CATEGORY_TRENDING_SQL, []),
+    ("time_decay", trending.time_decay, sql.TIME_DECAY_SQL, []),
+    ("multi_factor_scores", trending.multi_factor_scores, sql.MULTI_FACTOR_SCORES_SQL, []),
+    ("penalize_low_quality", trending.penalize_low_quality, sql.PENALIZE_LOW_QUALITY_SQL, []),
+    ("breaking_topics", trending.breaking_topics, sql.BREAKING_TOPICS_SQL, []),
+    ("cluster_keywords", topics.cluster_keywords, sql.CLUSTER_KEYWORDS_SQL, []),
+    ("label_clusters", topics.label_clusters, sql.LABEL_CLUSTERS_SQL, []),
+    ("articles_by_cluster", topics.articles_by_cluster, sql.ARTICLES_BY_CLUSTER_SQL, []),
+    ("search_facets", articles.search_facets, sql.SEARCH_FACETS_SQL, []),
+    ("articles_by_id", articles.articles_by_id, sql.ARTICLES_BY_ID_SQL, []),
+    ("expire_articles", articles.expire_articles, sql.EXPIRE_ARTICLES_SQL, []),
+    ("upsert_articles", articles.upsert_articles, sql.UPSERT_ARTICLES_SQL, []),
+    ("load_recent_articles", articles.load_recent_articles, sql.LOAD_RECENT_ARTICLES_SQL, []),
+    ("has_vietnamese_chars", articles.has_vietnamese_chars, sql.HAS_VIETNAMESE_CHARS_SQL, []),
+    ("embedding_input_text", articles.embedding_input_text, sql.EMBEDDING_INPUT_TEXT_SQL, []),
+    ("reader_profile_text", articles.reader_profile_text, sql.READER_PROFILE_TEXT_SQL, []),
 ]
 
 
