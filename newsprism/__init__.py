@@ -15,3 +15,21 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialise this package's functions and classes by value into Spark tasks.
+
+    Pandas UDFs and ``mapInPandas`` functions defined here then run on
+    executors that do not have the package installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return  # PySpark not importable: nothing to ship
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
