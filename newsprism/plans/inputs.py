@@ -38,3 +38,15 @@ def topic_articles(spark: SparkSession, tables: str, columns: list[str] | None =
     """Earliest valid version of each article joined to its topic assignment."""
     assigned = topics(spark, tables).select(F.col("article_id").alias("id"), "cluster_id")
     return first_articles(spark, tables, columns=columns).join(assigned, "id")
+
+
+def stored_topic_articles(spark: SparkSession, tables: str, columns: list[str] | None = TOPIC_FIELDS) -> DataFrame:
+    """Topic articles computed once and stored in a fresh run folder, for jobs that read them several times.
+
+    Spark does not reuse the shuffles of the repeated branches here, so
+    storing the narrow table keeps the JSON parse and the per-id aggregation
+    to one pass.
+    """
+    from newsprism.session import run_folder
+    from newsprism.sources.lake import overwrite_table
+    return overwrite_table(topic_articles(spark, tables, columns), run_folder(spark, "topic_articles") + "/topic_articles")

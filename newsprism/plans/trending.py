@@ -23,15 +23,16 @@ TREND_COLUMNS = ["window_start", "window_end", "cluster_id", "article_count", "s
                  "title", "rank"]
 
 
-def windowed(spark: SparkSession, tables: str, with_lists: bool = True) -> DataFrame:
+def windowed(spark: SparkSession, tables: str, with_lists: bool = True, articles: DataFrame | None = None) -> DataFrame:
     """Unfiltered per-window topic statistics of the topic articles."""
-    articles = trends.with_event_time(inputs.topic_articles(spark, tables))
+    articles = trends.with_event_time(articles if articles is not None else inputs.topic_articles(spark, tables))
     return trends.window_topic_stats(articles, with_lists=with_lists)
 
 
-def trend_rows(spark: SparkSession, tables: str) -> DataFrame:
+def trend_rows(spark: SparkSession, tables: str, articles: DataFrame | None = None) -> DataFrame:
     """Filtered, scored and ranked trend rows: the top 50 topics of every window."""
-    return trends.rank_per_window(trends.trending_scores(windowed(spark, tables))).select(*TREND_COLUMNS)
+    stats = windowed(spark, tables, articles=articles)
+    return trends.rank_per_window(trends.trending_scores(stats)).select(*TREND_COLUMNS)
 
 
 def trending_batch(spark: SparkSession, tables: str, mode: str = "batch", out: str | None = None) -> DataFrame:
@@ -131,14 +132,16 @@ def publish_trend_updates(spark: SparkSession, tables: str, out: str | None = No
 
 # -- topic labels and served views ---------------------------------------------------------------
 
-def topic_labels(spark: SparkSession, tables: str) -> DataFrame:
-    clustered = inputs.topic_articles(spark, tables)
+def topic_labels(spark: SparkSession, tables: str, articles: DataFrame | None = None) -> DataFrame:
+    clustered = articles if articles is not None else inputs.topic_articles(spark, tables)
     return topics.label_clusters(topics.cluster_stats(clustered), topics.cluster_keywords(clustered))
 
 
 def served_rows(spark: SparkSession, tables: str) -> DataFrame:
-    rows = trend_rows(spark, tables)
-    return serving.served_trends(rows, topic_labels(spark, tables), spikes.zscore_spikes(rows))
+    """Latest trending window per topic with label and spike flag, from topic articles stored once."""
+    articles = inputs.stored_topic_articles(spark, tables)
+    rows = trend_rows(spark, tables, articles)
+    return serving.served_trends(rows, topic_labels(spark, tables, articles), spikes.zscore_spikes(rows))
 
 
 SERVED_COLUMNS = ["cluster_id", "window_start", "article_count", "source_count", "category", "velocity",
