@@ -40,3 +40,17 @@ def test_dirty_html_tree():
 def test_article_id_md5(spark):
     df = spark.createDataFrame([("https://example.com/a-1.html",)], "url string")
     assert extract.assign_article_ids(df).first().id == "41357eb0cdc37ebe8cee0a753ab1cf44"
+
+
+def test_site_dates_agree_with_iso_meta_tags(spark, sf001):
+    """Two independent signals on each page: the site-format date and the ISO meta tag."""
+    pages = spark.read.parquet(f"{sf001}/crawled_pages.parquet")
+    rules = spark.read.parquet(f"{sf001}/site_rules.parquet")
+    articles = extract.good_pages(pages, "article")
+    parsed = extract.parse_pages(articles, rules).join(
+        articles.select("page_id", "source").join(rules.select("source", "time_zone"), "source"), "page_id")
+    local = F.unix_millis(F.to_utc_timestamp(F.to_timestamp("time_local", "yyyy-MM-dd HH:mm:ss"), F.col("time_zone")))
+    both = parsed.select(F.coalesce("time_attr_ms", local).alias("site"), F.col("meta_time_ms").alias("meta")).filter(
+        F.col("site").isNotNull() & F.col("meta").isNotNull())
+    assert both.count() > 20
+    assert both.filter(F.floor(F.col("site") / 60000) != F.floor(F.col("meta") / 60000)).count() == 0
