@@ -77,7 +77,8 @@ class Encoder:
         return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)] if cuts else [text]
 
     def encode_stretch(self, stretch: str) -> bytes:
-        found = array("i", [t.id for word in self.words.findall(stretch) for f in self.fragments(word) for t in self.model.tokenize(f)]).tobytes()
+        words = [stretch] if stretch[1:].isalpha() and (stretch[0] == " " or stretch[0].isalpha()) else self.words.findall(stretch)
+        found = array("i", [t.id for word in words for f in self.fragments(word) for t in self.model.tokenize(f)]).tobytes()
         if len(self.known) >= KEPT_STRETCHES:
             self.known.clear()
         if len(stretch) <= 32:
@@ -90,8 +91,8 @@ class Encoder:
             self.prepare()
         out, at, known = [], 0, self.known
         for special in [*self.splitter.finditer(text), None]:
-            for stretch in STRETCHES.findall(text[at: special.start()] if special else text[at:]):
-                out.append(known.get(stretch) or self.encode_stretch(stretch))
+            stretches = STRETCHES.findall(text[at: special.start()] if special else text[at:])
+            out += [known.get(s) or self.encode_stretch(s) for s in stretches]
             if special:
                 out.append(self.special[special[0]])
                 at = special.end()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.llm import bpe, host_rules, line_quality, toxicity
+from newsprism.llm import bpe, decontamination, host_rules, license_rules, line_quality, parity_join, repeated_spans, toxicity
 from newsprism.llm.samples import id_remainder
 from newsprism.llm.storage import stored
 from newsprism.sources.tables import read_table
@@ -43,3 +43,27 @@ def judge_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     measured = read_table(spark, tables_dir, "documents").select("doc_id", "source", host_rules.text_counts("text").alias("counts"))
     measured = stored(measured.select("doc_id", "source", "counts.*"), "host_rules")
     return host_rules.judge_documents(measured, "source").select("doc_id", *host_rules.COUNTS, "base_failed", "kept", "failure_rate")
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages, whole or with some words replaced."""
+    return decontamination.find_contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that the documents state."""
+    return license_rules.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def remove_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the stretches of 100 bytes and more that occurred earlier."""
+    cut = repeated_spans.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "found.n_removed", "found.n_spans",
+                      F.sha2("found.kept", 256).alias("kept_sha256"))
+
+
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by nine tenths of their three-word shingles."""
+    documents = read_table(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    return parity_join.near_duplicates(documents, width=3, percent=90).select(
+        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
