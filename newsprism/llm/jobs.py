@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.llm import bpe, decontamination, host_rules, license_rules, line_quality, parity_join, repeated_spans, toxicity
+from newsprism.llm import bpe, decontamination, host_rules, language_model, license_rules, line_quality, parity_join, repeated_spans, toxicity
 from newsprism.llm.samples import id_remainder
 from newsprism.llm.storage import stored
 from newsprism.sources.tables import read_table
@@ -67,3 +67,10 @@ def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text")
     return parity_join.near_duplicates(documents, width=3, percent=90).select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a model of those outside the held-out fold."""
+    documents = read_table(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    scored = language_model.score_texts(documents.withColumn("training", id_remainder(10, "id") != 0)).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", (id_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

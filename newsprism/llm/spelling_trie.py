@@ -1,0 +1,112 @@
+"""How likely a word's spelling is: a byte n-gram model in a compact trie.
+
+Level k of the trie holds the n-grams of k bytes in order: the last byte, a
+quantised probability and a quantised back-off weight of each. The children of
+a node are a range of the next level; the ranges' bounds only grow and are kept
+in Elias-Fano form. A query walks from a context to its successors.
+
+The arrays lie in one file that each worker maps into memory.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+ORDER = 5
+END = 10  #: line feed, which no word contains, ends a spelling
+STEPS = 32  #: quantisation steps of a binary digit
+
+
+def quantise(values: np.ndarray) -> np.ndarray:
+    return np.clip(np.round(-np.log2(np.maximum(values, 1e-300)) * STEPS), 0, 65535).astype(np.uint16)
+
+
+class Monotone:
+    """A growing sequence in Elias-Fano form: low bits as they are, high bits in unary."""
+
+    @staticmethod
+    def encode(values: np.ndarray) -> list[np.ndarray]:
+        values = np.asarray(values, np.uint64)
+        shift = max(int(values[-1]) // len(values), 1).bit_length() - 1
+        width = max(shift, 1)
+        low = ((values[:, None] >> np.arange(width, dtype=np.uint64)) & np.uint64(1)).astype(np.uint8)
+        high = np.zeros(-(-(int(values[-1] >> np.uint64(shift)) + len(values) + 1) // 64) * 64, np.uint8)
+        high[(values >> np.uint64(shift)).astype(np.int64) + np.arange(len(values))] = 1
+        ranks = np.r_[0, np.cumsum(high.reshape(-1, 64).sum(1))].astype(np.int64)
+        return [np.array([shift, width], np.int64), np.r_[np.packbits(low.ravel(), bitorder="little"), np.zeros(8, np.uint8)],
+                np.packbits(high, bitorder="little"), ranks]
+
+    def __init__(self, parts: list[np.ndarray]):
+        (self.shift, self.width), self.low, self.high, self.ranks = parts[0].tolist(), *parts[1:]
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        at = places * self.width
+        window = np.zeros(len(places), np.uint64)
+        for k in range(5):  # up to 32 low bits and 7 before them
+            window |= self.low[(at >> 3) + k].astype(np.uint64) << np.uint64(8 * k)
+        low = (window >> (at & 7).astype(np.uint64)) & np.uint64((1 << self.shift) - 1)
+        word = np.searchsorted(self.ranks, places, "right") - 1
+        left = places - self.ranks[word]
+        counts = np.bitwise_count(self.high.reshape(-1, 8)[word]).astype(np.int64)
+        sums = np.cumsum(counts, 1)
+        byte = (sums <= left[:, None]).sum(1)
+        left = left - np.where(byte > 0, np.take_along_axis(sums, np.maximum(byte - 1, 0)[:, None], 1)[:, 0], 0)
+        found = word * 64 + byte * 8 + SELECT[self.high[word * 8 + byte], left]
+        return ((found - places).astype(np.uint64) << np.uint64(self.shift)).astype(np.int64) + low.astype(np.int64)
+
+
+#: Place of the k-th set bit of each byte.
+SELECT = np.array([([k for k in range(8) if b >> k & 1] + [0] * 8)[:8] for b in range(256)])
+
+
+def build(grams: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
+    """Arrays of the trie from sorted n-grams (bytes packed into integers) and their counts, by length.
+
+    Probabilities interpolate all lengths by the number of different successors.
+    """
+    arrays, parents_grams, known = [], np.zeros(1, np.uint64), {}
+    for k, (gram, count) in enumerate(zip(grams, counts, strict=True), 1):
+        parent = np.searchsorted(parents_grams, gram >> np.uint64(8)) if k > 1 else np.zeros(len(gram), np.int64)
+        total = np.bincount(parent, count, len(parents_grams))
+        types = np.bincount(parent, minlength=len(parents_grams))
+        if k == 1:
+            lower = np.full(len(gram), 1 / 256)
+        else:
+            shorter, p_short = known[k - 1]
+            lower = p_short[np.searchsorted(shorter, gram & np.uint64((1 << 8 * (k - 1)) - 1))]
+        p = (count + types[parent] * lower) / (total + types)[parent]
+        back_off = np.where(total > 0, types / np.maximum(total + types, 1), 1)
+        bounds = np.r_[0, np.cumsum(types)]
+        arrays += [*Monotone.encode(bounds), quantise(back_off), (gram & np.uint64(255)).astype(np.uint8), quantise(p)]
+        known[k], parents_grams = (gram, p), gram
+    return arrays
+
+
+class Trie:
+    def __init__(self, arrays: list[np.ndarray]):
+        self.levels = [(Monotone(arrays[k: k + 4]), *arrays[k + 4: k + 7]) for k in range(0, len(arrays), 7)]
+
+    def log10(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Logarithm of each spelling's probability. ``data`` holds the spellings, each with its end byte."""
+        n = len(data)
+        node = np.zeros(n, np.int64)       # of the n-gram that starts at each byte and has the length reached
+        alive = np.arange(n)
+        bits = np.full(n, 8.0 * STEPS)     # of each byte after the longest context seen so far
+        stop = np.repeat(offsets[1:], np.diff(offsets))
+        for k, (bounds, back_off, letters, cost) in enumerate(self.levels):
+            alive = alive[alive + k < stop[alive]]
+            if not len(alive):
+                break
+            context, letter = node[alive], data[alive + k]
+            low, high = bounds[context], bounds[context + 1]
+            last = high.copy()
+            for _ in range(9):
+                middle = (low + high) >> 1
+                less = (low < high) & (letters[np.minimum(middle, len(letters) - 1)] < letter)
+                low, high = np.where(less, middle + 1, low), np.where(less, high, np.minimum(high, middle))
+            hit = (low < last) & (letters[np.minimum(low, len(letters) - 1)] == letter)
+            place = alive + k
+            bits[place] = np.where(hit, cost[np.minimum(low, len(cost) - 1)], bits[place] + back_off[context])
+            node[alive] = low
+            alive = alive[hit]
+        return -np.add.reduceat(bits, offsets[:-1]) / STEPS * np.log10(2) if len(offsets) > 1 else np.zeros(0)
