@@ -49,9 +49,12 @@ def measure(block: Block, width: int = 8) -> np.ndarray:
                      np.bincount(owner[inside], minlength=len(sizes))], 1)
 
 
-@F.arrow_udf(RESULT)
-def text_counts(texts: pa.Array) -> pa.Array:
+def text_counts(text: Column | str) -> Column:
     """Words, their characters, symbols, repeated lines, and words in repeated windows of eight words."""
+    return F.arrow_udf(_text_counts, RESULT)(text)
+
+
+def _text_counts(texts: pa.Array) -> pa.Array:
     rows = np.concatenate([np.zeros((0, len(COUNTS)), np.int64), *map(measure, text_blocks(texts))])
     return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], list(COUNTS))
 

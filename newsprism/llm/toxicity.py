@@ -51,7 +51,7 @@ def _slot(hashes: np.ndarray, kind: int) -> np.ndarray:
     return (mix(hashes + np.uint64(kind)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64) | 1
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Column, per_class: int = 2500) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Column, per_class: int = 2000) -> ToxicityModel:
     """Fit on at most ``per_class`` toxic and as many clean labelled documents that meet ``training``.
 
     ``labels`` has ``doc_id`` and ``toxic``. Rows with a null label or text are left out.
@@ -66,8 +66,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Column, per_
     if not features or not toxic.any() or toxic.all():
         return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), np.zeros((2, 2)), np.array([_logit(toxic), 0, 0, 0]))
     features, counts = np.concatenate(features), np.concatenate(counts)
-    known, features = np.unique(features, return_inverse=True)
-    features = features.reshape(-1, 2 + len(PREFIXES))
+    known = np.unique(features.astype(np.int32))
+    features = np.searchsorted(known, features.astype(np.int32)).astype(np.int32)
     owner = np.repeat(np.arange(len(counts)), counts)
     marked = _toxic_tokens(features, owner, toxic, len(known)) & toxic[owner]
     chosen, pieces = _pieces(counts, marked)
@@ -85,7 +85,7 @@ def _logit(labels: np.ndarray) -> float:
 
 def _toxic_tokens(features: np.ndarray, owner: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
     """Tokens with a feature that several toxic documents share and clean ones hardly have."""
-    pairs = np.unique((owner[:, None] * size + features).ravel())
+    pairs = np.unique(np.concatenate([np.unique(owner * size + column) for column in features.T]))
     document, feature = pairs // size, pairs % size
     bad = np.bincount(feature[toxic[document]], minlength=size)
     good = np.bincount(feature[~toxic[document]], minlength=size)
