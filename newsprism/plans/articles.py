@@ -212,7 +212,11 @@ def embedded_articles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def embedding_lake_sync(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Append embedded articles to the embedded-article table (new columns allowed)."""
+    """Append embedded articles that the embedded-article table does not hold yet; a second run adds nothing."""
     out = out or run_folder(spark, "embedded") + "/embedded"
-    lake.append_table(embedded_articles(spark, tables), out)
+    stored = lake.existing_table(spark, out)
+    rows = embedded_articles(spark, tables)
+    if stored is not None:
+        rows = rows.join(stored.select("id", "embedding_time").distinct(), ["id", "embedding_time"], "left_anti").select(*EMBEDDED_COLUMNS)
+    lake.append_table(rows, out)
     return lake.read_lake(spark, out).select(*EMBEDDED_COLUMNS)

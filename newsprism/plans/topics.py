@@ -78,7 +78,7 @@ def cluster_recent_topics(spark: SparkSession, tables: str, as_of_ms: int = RECE
     """
     feats = clustering.embedding_features(recent_embedded(spark, tables, as_of_ms))
     n = feats.count()
-    if n < 3:
+    if n == 0:
         clean = lake.load_recent(inputs.first_articles(spark, tables), as_of_ms)
         clean = filter_by_length(clean.withColumn("content", text.clean_text("content")))
         feats = clustering.tfidf_features(clean)

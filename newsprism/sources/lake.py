@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,3 +57,13 @@ def load_recent(articles: DataFrame, as_of_ms: int, hours: int = 24, time_col: s
     when ``articles`` is a stored table.
     """
     return articles.filter(F.col(time_col) > F.lit(as_of_ms - hours * 3_600_000))
+
+
+def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None if nothing was written there yet; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

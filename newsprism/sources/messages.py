@@ -44,8 +44,6 @@ MESSAGE_SCHEMA = T.StructType([
 # Fields an article must carry to be used downstream, in the order checked.
 REQUIRED_FIELDS = ["id", "url", "title", "content", "source", "crawlTime"]
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(ARTICLE_FIELDS + [T.StructField(_CORRUPT, T.StringType())])
 
 
 def read_messages(spark: SparkSession, path: str, format: str = "parquet",
@@ -70,21 +68,17 @@ def read_messages(spark: SparkSession, path: str, format: str = "parquet",
 def decode_articles(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Parse ``value`` as a JSON article and flatten it next to envelope columns.
 
-    A value that is null, empty, malformed or not a JSON object gives a row
-    whose article fields are all null and ``parse_ok`` false. Unknown fields are
-    ignored; missing ones are null; strings are kept exactly as decoded.
+    A value that is null, empty, malformed, followed by other text, or not a
+    JSON object gives a row whose article fields are all null and ``parse_ok``
+    false. Unknown fields are ignored; missing and mistyped ones are null;
+    strings are kept exactly as decoded.
     """
-    parsed = F.from_json(F.col("value").cast("string"), _PARSE_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    any_field = F.lit(False)
-    for name in ARTICLE_COLUMNS:
-        any_field = any_field | F.col(f"_a.{name}").isNotNull()
-    # A record Spark flags as corrupt but still filled in is a JSON object with
-    # a mistyped field; only all-null corrupt records are unparseable.
-    ok = F.col("_a").isNotNull() & (F.col(f"_a.{_CORRUPT}").isNull() | any_field)
+    # as the only element of an array, a value that ends early or goes on does not parse
+    parsed = F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")), T.ArrayType(T.StructType(ARTICLE_FIELDS)))
+    ok = F.coalesce((F.size("_a") == 1) & F.get("_a", F.lit(0)).isNotNull(), F.lit(False))
     return (messages.select(*keep, parsed.alias("_a"))
-            .select(*keep, ok.alias("parse_ok"),
-                    *[F.when(ok, F.col(f"_a.{c}")).alias(c) for c in ARTICLE_COLUMNS]))
+            .select(*keep, ok.alias("parse_ok"), F.when(ok, F.get("_a", F.lit(0))).alias("_a"))
+            .select(*keep, "parse_ok", *[F.col(f"_a.{c}").alias(c) for c in ARTICLE_COLUMNS]))
 
 
 def is_valid_article() -> Column:

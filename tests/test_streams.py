@@ -2,9 +2,10 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from newsprism.plans import inputs
+from newsprism.plans import articles, inputs
 from newsprism.streaming import articles as streams
 
 
@@ -33,3 +34,24 @@ def test_clean_stream_one_row_per_id(spark, sf001):
     assert got.count() == got.select("id").distinct().count()
     assert got.filter((F.length("content") < 100) | (F.length("content") > 50000)).count() == 0
     assert got.filter(F.col("language").isNull()).count() == 0
+
+
+def test_clean_stream_publishes_after_a_fault_between_its_writes(spark, sf001, monkeypatch):
+    out, publish = _folder(), streams.write_messages
+
+    def fail(*_, **__):
+        raise RuntimeError("stopped between the writes")
+
+    monkeypatch.setattr(streams, "write_messages", fail)
+    with pytest.raises(Exception, match="stopped between the writes"):
+        streams.clean_article_stream(spark, sf001, out=out)
+    monkeypatch.setattr(streams, "write_messages", publish)
+    stored = streams.clean_article_stream(spark, sf001, out=out).where("id IS NOT NULL")
+    topic = spark.read.parquet(f"{out}/news_cleaned")
+    assert stored.count() == topic.count() == topic.select("key").distinct().count() > 0
+
+
+def test_embedding_sync_adds_nothing_twice(spark, sf001):
+    out = f"{_folder()}/embedded"
+    once = articles.embedding_lake_sync(spark, sf001, out=out).count()
+    assert articles.embedding_lake_sync(spark, sf001, out=out).count() == once > 0
