@@ -22,6 +22,8 @@ MASKS = ((0, 1, 3, 6), (0, 2, 3, 7))
 SHORTEST = 8
 #: Words of an item that are compared at once, and how many of them must agree.
 WINDOW, AGREEING = 13, 10
+#: Longer items are compared in pieces of so many words, which overlap so that each window lies in one.
+PIECE = 64
 #: Seeds of benchmark items that are looked up in one pass over the documents; more take more passes.
 SEEDS_AT_ONCE = 50_000
 #: Bits of the table that sorts out most other seeds before any row is spread out.
@@ -67,14 +69,20 @@ def _membership(known: Iterable[int]) -> Callable[[Column], Column]:
     return test
 
 
+def _around(place: Column) -> Column:
+    """First word of a document that an item's piece may cover if they share the seed at ``place``."""
+    return F.greatest(place - (PIECE - 1), F.lit(0))
+
+
 def _shared_seeds(documents: DataFrame, known: Iterable[int]) -> DataFrame:
-    """A row for each place of a document where a known seed may begin, with the document's words."""
+    """A row for each place of a document where a known seed may begin, with the words around it."""
     may_be_known = _membership(known)
 
     def hits(codes: Column) -> Column:
         placed = [F.filter(F.transform(_seeds(codes, mask), lambda seed, k: F.struct(k.alias("place"), seed.alias("seed"))),
                            lambda x: may_be_known(x["seed"])) for mask in range(len(MASKS))]
-        return F.transform(F.concat(*placed), lambda x: F.struct(x["place"].alias("place"), x["seed"].alias("seed"), codes.alias("codes")))
+        return F.transform(F.concat(*placed), lambda x: F.struct(
+            x["place"].alias("place"), x["seed"].alias("seed"), F.slice(codes, _around(x["place"]) + 1, 2 * PIECE).alias("around")))
 
     return documents.select("doc_id", F.inline(_with(word_codes(F.col("text")), hits)))
 
@@ -90,14 +98,16 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item in it: ``doc_id``, ``item_id``, ``n_words``, ``n_agreeing``.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
-    ``text``. ``n_agreeing`` counts the words of the best place in the document;
-    a row needs ``AGREEING`` of ``WINDOW`` successive words, or the same share
+    ``text``. ``n_agreeing`` counts the words of the best place in the document,
+    for items of over ``PIECE`` words those of the best piece; a row needs ``AGREEING`` of ``WINDOW`` successive words, or the same share
     of a shorter item.
     """
-    items = benchmark.select("item_id", word_codes(F.col("text")).alias("item")).where(F.size("item") >= SHORTEST)
+    items = benchmark.select("item_id", word_codes(F.col("text")).alias("words")).where(F.size("words") >= SHORTEST)
+    begins = F.sequence(F.lit(0), F.greatest(F.size("words") - WINDOW, F.lit(0)), F.lit(PIECE - WINDOW + 1))
+    items = items.select("item_id", F.size("words").alias("n_words"), F.explode(F.transform(begins, lambda k: F.slice("words", k + 1, PIECE))).alias("item"))
     seeds = _with(F.col("item"), lambda codes: F.array(*[_seeds(codes, mask) for mask in range(len(MASKS))]))
-    placed = (items.select("item_id", "item", F.explode(seeds).alias("seeds"))
-              .select("item_id", "item", F.posexplode("seeds").alias("item_place", "seed")))
+    placed = (items.select("item_id", "n_words", "item", F.explode(seeds).alias("seeds"))
+              .select("item_id", "n_words", "item", F.posexplode("seeds").alias("item_place", "seed")))
     placed = placed.where(F.col("seed").isNotNull()).distinct()
     passes = -(-placed.count() // SEEDS_AT_ONCE)
     found = None
@@ -114,9 +124,9 @@ def _compare(seeds: DataFrame, items: DataFrame) -> DataFrame:
     # a word before the document's first one is null, so the item's places keep their order
     shift = F.col("place") - F.col("item_place")
     before = F.array_repeat(F.lit(None).cast("bigint"), F.greatest(-shift, F.lit(0)))
-    passage = F.concat(before, F.slice("codes", F.greatest(shift, F.lit(0)) + 1, F.size("item")))
-    hits = seeds.join(F.broadcast(items), "seed").select("doc_id", "item_id", "item", passage.alias("passage"))
-    judged = hits.select("doc_id", "item_id", F.size("item").alias("n_words"), agreeing_words(F.col("item"), F.col("passage")).alias("best"),
+    passage = F.concat(before, F.slice("around", F.greatest(shift, F.lit(0)) - _around(F.col("place")) + 1, F.size("item")))
+    hits = seeds.join(F.broadcast(items), "seed").select("doc_id", "item_id", "n_words", "item", passage.alias("passage"))
+    judged = hits.select("doc_id", "item_id", "n_words", agreeing_words(F.col("item"), F.col("passage")).alias("best"),
                          F.size(F.filter(F.arrays_zip("item", "passage"), lambda x: x["item"] == x["passage"])).alias("n_agreeing"))
     enough = F.col("best") * WINDOW >= AGREEING * F.least(F.col("n_words"), F.lit(WINDOW))
     return judged.where(enough).drop("best")

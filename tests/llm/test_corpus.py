@@ -109,6 +109,14 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert {(r.doc_id, r.item_id, r.n_agreeing) for r in found} == {(1, 1, 30), (2, 1, 28)}
 
 
+def test_long_benchmark_items_are_found_by_any_part(spark):
+    item = prose(11, 3000)
+    part = item.split()[2970:]
+    rows = [(1, f"{prose(12, 5)} {' '.join(part)}"), (2, " ".join(item.split()[700:715])), (3, " ".join(item.split()[:9]))]
+    found = decontamination.find_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.n_words) for r in found} == {(1, 3000), (2, 3000)}
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     entries = spark.createDataFrame([("Bad.example", "spam", "add", 10), ("bad.example", "spam", "add", 12), ("bad.example", "spam", "remove", 20),
                                      ("good.example", "spam", "remove", 5)], "host string, list_name string, action string, dated int")
