@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsprism.llm.storage import stored
+
 
 def url_host(url: Column) -> Column:
     """Lower-case host of a URL, without user, port or trailing dot; null if it has none."""
@@ -50,6 +52,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     timelines = (hosts.select("host", F.explode(above).alias("domain"))
                  .join(intervals.withColumnRenamed("host", "domain"), "domain")
                  .groupBy("host").agg(F.collect_set(F.struct("list_name", "valid_from", "valid_to")).alias("timeline")))
+    # stored, so that Spark can split the captures of a host that has very many
+    timelines = stored(timelines, "host_timelines")
     active = F.filter("timeline", lambda x: (x["valid_from"] <= F.col("fetched_at"))
                       & (x["valid_to"].isNull() | (F.col("fetched_at") < x["valid_to"])))
     lists = F.coalesce(F.array_sort(F.array_distinct(F.transform(active, lambda x: x["list_name"]))), F.array().cast("array<string>"))
