@@ -31,7 +31,8 @@ from newsprism.llm.words import find_words, mix, pair, shingles, text_blocks, wo
 BANDS = [1]
 while BANDS[-1] < 1 << 40:
     BANDS.append(max(BANDS[-1] + 1, BANDS[-1] * 7 // 5))
-SKETCH_WORDS = 16
+#: 64-bit words of a sketch, and of the one it is folded to for a first look.
+SKETCH_WORDS, FOLDED_WORDS = 128, 16
 PART = 4096
 
 
@@ -94,8 +95,9 @@ def _sets(width: int):
                 words = find_words(block)
                 document, hashes = shingles(word_hashes(words), words.per_document, width)
                 n = len(block.offsets) - 1
-                bits = np.bincount(document * 64 * SKETCH_WORDS + (hashes & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=n * 64 * SKETCH_WORDS) & 1
-                sketch = np.packbits(bits.astype(np.uint8)).reshape(n, -1)
+                sketch = np.zeros((n, SKETCH_WORDS), np.uint64)
+                word = (hashes >> np.uint64(6)).astype(np.int64) & (SKETCH_WORDS - 1)
+                np.bitwise_xor.at(sketch, (document, word), np.uint64(1) << (hashes & np.uint64(63)))
                 where = np.searchsorted(document, np.arange(n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("id").slice(block.first, n), pa.array(np.diff(where).astype(np.int64)), pa.array([s.tobytes() for s in sketch], pa.binary()),
@@ -117,13 +119,15 @@ def _close(percent: int):
     def run(group: pa.Table) -> pa.Table:
         ids, component, sizes = (np.asarray(group.column(c)) for c in ("id", "component", "size"))
         sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
+        folded = np.bitwise_xor.reduce(sketches.reshape(len(ids), -1, FOLDED_WORDS), 1)
         guests = np.flatnonzero(np.asarray(group.column("guest")))
         found = []
         for k in guests.tolist():
-            apart = np.bitwise_count(sketches ^ sketches[k]).sum(1, dtype=np.int64)
-            near = (apart * (100 + percent) <= (sizes + sizes[k]) * (100 - percent)) & (component != component[k])
-            near &= (100 * np.minimum(sizes, sizes[k]) >= percent * np.maximum(sizes, sizes[k]))
-            found.append(np.stack([np.full(near.sum(), ids[k]), ids[near]], 1))
+            near = np.flatnonzero((component != component[k]) & (100 * np.minimum(sizes, sizes[k]) >= percent * np.maximum(sizes, sizes[k])))
+            for some in (folded, sketches):
+                apart = np.bitwise_count(some[near] ^ some[k]).sum(1, dtype=np.int64)
+                near = near[apart * (100 + percent) <= (sizes[near] + sizes[k]) * (100 - percent)]
+            found.append(np.stack([np.full(len(near), ids[k]), ids[near]], 1))
         found = np.concatenate([np.zeros((0, 2), np.int64), *found])
         return pa.table({"a": found.min(1), "b": found.max(1)} if len(found) else {"a": found[:, 0], "b": found[:, 1]})
     return run
