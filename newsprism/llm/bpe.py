@@ -73,8 +73,10 @@ class Encoder:
     def fragments(self, word: str) -> list[str]:
         """The word in byte characters, cut wherever no token can reach across."""
         text = word.encode().decode("latin-1").translate(self.letters)
+        if self.inside.issuperset(zip(text, text[1:], strict=False)):
+            return [text]
         cuts = [k for k, pair in enumerate(zip(text, text[1:], strict=False), 1) if pair not in self.inside]
-        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)] if cuts else [text]
+        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)]
 
     def encode_stretch(self, stretch: str) -> bytes:
         words = [stretch] if stretch[1:].isalpha() and (stretch[0] == " " or stretch[0].isalpha()) else self.words.findall(stretch)
@@ -99,38 +101,57 @@ class Encoder:
         return b"".join(out)
 
 
+class Speller:
+    """The text of token ids, special tokens included; bytes that are no valid UTF-8 become replacement characters."""
+
+    def __init__(self, definition: str):
+        content = json.loads(definition)
+        characters = byte_characters()
+        tokens = {k: bytes(map(characters.__getitem__, t)) for t, k in content["model"]["vocab"].items() if all(c in characters for c in t)}
+        tokens |= {t["id"]: t["content"].encode() for t in content["added_tokens"]}
+        parts = [tokens.get(k, b"") for k in range(max(tokens) + 1)]
+        self.data, self.sizes = np.frombuffer(b"".join(parts), np.uint8), np.array([len(p) for p in parts])
+        self.begins = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, ids: np.ndarray) -> str:
+        sizes = self.sizes[ids]
+        place = np.arange(sizes.sum()) + np.repeat(self.begins[ids] - (np.cumsum(sizes) - sizes), sizes)
+        return self.data[place].tobytes().decode("utf-8", "replace")
+
+
+def _id_lists(found: list[bytes]) -> pa.Array:
+    where = np.r_[0, np.cumsum([len(x) // 4 for x in found], dtype=np.int64)].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(where), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
 def encode(definition: str) -> Callable[[Column], Column]:
     """A column function: text to its token ids."""
     encoder = Encoder(definition)
 
     def ids(texts: pa.Array) -> pa.Array:
-        found = [encoder.encode(t) if t else b"" for t in texts.to_pylist()]
-        where = np.r_[0, np.cumsum([len(x) // 4 for x in found], dtype=np.int64)].astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(where), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        return _id_lists([encoder.encode(t.as_py() or "") for t in texts])
 
     return F.arrow_udf(ids, "array<int>")
 
 
 def decode(definition: str) -> Callable[[Column], Column]:
-    """A column function: token ids to their text, special tokens included; null ids give an empty text.
-
-    Bytes that are no valid UTF-8 become replacement characters.
-    """
-    content = json.loads(definition)
-    characters = byte_characters()
-    tokens = {k: bytes(map(characters.__getitem__, t)) for t, k in content["model"]["vocab"].items() if all(c in characters for c in t)}
-    tokens |= {t["id"]: t["content"].encode() for t in content["added_tokens"]}
-    parts = [tokens.get(k, b"") for k in range(max(tokens) + 1)]
-    data, ends = np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts])
-    begins = np.r_[0, ends[:-1]]
+    """A column function: token ids to their text; null ids give an empty text."""
+    speller = Speller(definition)
 
     def text(ids: pa.Array) -> pa.Array:
-        out = []
-        for some in pc.fill_null(ids, pa.scalar([], ids.type)):
-            k = some.values.to_numpy(zero_copy_only=False)
-            sizes = ends[k] - begins[k]
-            place = np.arange(sizes.sum()) + np.repeat(begins[k] - (np.cumsum(sizes) - sizes), sizes)
-            out.append(data[place].tobytes().decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+        lists = pc.fill_null(ids, pa.scalar([], ids.type))
+        return pa.array([speller.decode(some.values.to_numpy(zero_copy_only=False)) for some in lists], pa.string())
 
     return F.arrow_udf(text, "string")
+
+
+def encode_and_decode(definition: str) -> Callable[[Column], Column]:
+    """A column function: text to its token ids and the text that these decode to, in one visit to a worker."""
+    encoder, speller = Encoder(definition), Speller(definition)
+
+    def both(texts: pa.Array) -> pa.Array:
+        found = [encoder.encode(t.as_py() or "") for t in texts]
+        decoded = pa.array((speller.decode(np.frombuffer(ids, np.int32)) for ids in found), pa.string(), size=len(found))
+        return pa.StructArray.from_arrays([_id_lists(found), decoded], ["ids", "decoded"])
+
+    return F.arrow_udf(both, "struct<ids: array<int>, decoded: string>")

@@ -31,11 +31,11 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of every document's byte-pair tokens, and digest of the text they decode to."""
-    definition = bpe.read_tokenizer()
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode(definition)("text").alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-                          F.sha2(bpe.decode(definition)("ids").cast("binary"), 256).alias("decoded_sha256"))
+    coded = bpe.encode_and_decode(bpe.read_tokenizer())("text")
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
+    return documents.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                            F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                            F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def judge_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:

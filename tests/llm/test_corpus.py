@@ -75,10 +75,12 @@ def test_encoding_equals_the_tokenizer_and_decodes(documents, texts):
     definition = bpe.read_tokenizer()
     whole = Tokenizer.from_str(definition)
     found = documents.select("doc_id", bpe.encode(definition)("text").alias("ids")).withColumn("back", bpe.decode(definition)("ids"))
+    found = found.join(documents.select("doc_id", bpe.encode_and_decode(definition)("text").alias("both")), "doc_id")
     for row in found.collect():
         text = texts[row.doc_id] or ""
         assert row.ids == whole.encode(text, add_special_tokens=False).ids
         assert row.back == text
+        assert (row.both.ids, row.both.decoded) == (row.ids, text)
 
 
 def test_text_counts_equal_plain_counting(documents, texts):
