@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,8 +40,9 @@ def build_session(master: str | None = None, app_name: str = "newsprism",
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder);
-    when neither is set, the session's warehouse folder is used.
+    Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder).
+    When neither is set, a session on one machine uses its warehouse folder; on
+    a cluster that folder may be local to each machine, so an error is raised.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -49,6 +51,8 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None  # not every deployment exposes it
     if not root:
+        if not re.match(r"local(\[|$)", spark.conf.get("spark.master", "local")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

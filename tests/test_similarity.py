@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsprism.functions.hashing import simhash_of
 from newsprism.operators import search, similarity, vectors
 from newsprism.plans import articles, inputs
+from newsprism.plans import search as searches
 
 WS = re.compile(r"[ \t\n\x0b\f\r]+")
 
@@ -120,7 +121,7 @@ def test_ivf_recall(spark):
     q_df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(queries)], "query_id long, vector array<double>")
     exact = vectors.exact_top_k(q_df, item_df, 20).collect()
     assigned, cents = vectors.ivf_index(item_df)
-    approx = vectors.ivf_top_k(q_df, assigned, cents, 20, probes=12).collect()
+    approx = vectors.ivf_top_k(q_df, assigned, cents, 20).collect()
     truth, found = {}, {}
     for r in exact:
         truth.setdefault(r.query_id, set()).add(r.id)
@@ -128,3 +129,15 @@ def test_ivf_recall(spark):
         found.setdefault(r.query_id, set()).add(r.id)
     recall = np.mean([len(truth[q] & found.get(q, set())) / len(truth[q]) for q in truth])
     assert recall >= 0.95
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approximate_search_finds_the_exact_first_page(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    found = searches.approx_semantic_search(spark, folder).select("query_id", "id").persist()
+    assert found.count() == found.distinct().count()
+    requests = searches.requests(spark, folder, "semantic").filter("query_vector IS NOT NULL AND coalesce(page, 0) = 0").select("query_id")
+    exact = searches.semantic_search(spark, folder).join(requests, "query_id", "left_semi").select("query_id", "id")
+    joined = exact.join(found.withColumn("found", F.lit(1)), ["query_id", "id"], "left")
+    recall = joined.groupBy("query_id").agg(F.avg(F.coalesce("found", F.lit(0))).alias("r")).agg(F.avg("r")).first()[0]
+    assert recall >= 0.95
