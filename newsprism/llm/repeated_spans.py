@@ -13,6 +13,11 @@ prefix of neighbours is carried to the suffixes before them: two strings that
 begin ``d`` bytes ahead of their samples are equal if these ``d`` bytes are,
 and the samples share ``LENGTH - d`` bytes.
 
+A passage may recur in a large part of all documents. Runs that recur within a
+block of texts are settled there, before the shuffle. Where a sample still has
+more different runs than a task should sort, their strings are compared one by
+one, by an aggregation that Spark combines before it shuffles.
+
 Null texts are empty. Rows that repeat an id count as one document if their
 texts are equal, and as several in the order of the text's hash if not. A null
 id comes first.
@@ -33,7 +38,8 @@ from newsprism.llm.words import BLOCK_BYTES, Block, mix, pair, text_blocks
 LENGTH, CORE = 100, 36
 RUNS_IN_SHARD = 5_000
 _BYTES = np.random.default_rng(100).integers(1, 1 << 63, 256, dtype=np.uint64)
-_SAMPLE = "id bigint, version bigint, core bigint, run bigint, start bigint, length int, lead int"
+_SAMPLE = "id bigint, version bigint, core bigint, run bigint, start bigint, length int, lead int, settled boolean"
+_SPAN = "id bigint, version bigint, start bigint, length int"
 
 
 def _window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +81,21 @@ def sample_suffixes(block: Block) -> tuple[np.ndarray, ...]:
     return owner, cores[sample[first]], run, first - block.offsets[owner], last - first + 1, lead
 
 
+def _settled(ids: pa.Array, versions: pa.Array, core: np.ndarray, run: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which runs also stand earlier in the block."""
+    _, key, times = np.unique(pair(core, run), return_inverse=True, return_counts=True)
+    settled = np.zeros(len(key), bool)
+    several = np.flatnonzero(times[key] > 1)
+    if len(several):
+        known = np.asarray(ids.is_valid())[several]
+        place = np.stack([known, np.asarray(ids.fill_null(0))[several], np.asarray(versions)[several], start[several]])
+        order = np.lexsort((*place[::-1], key[several]))
+        place, group = place[:, order], key[several][order]
+        first = np.maximum.accumulate(np.where(np.r_[True, group[1:] != group[:-1]], np.arange(len(group)), 0))
+        settled[several[order]] = (place != place[:, first]).any(0)
+    return settled
+
+
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column("text"), BLOCK_BYTES // 2):
@@ -82,8 +103,8 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, versions = (batch.column(c).take(pa.array(owner + block.first)) for c in ("id", "version"))
             yield pa.RecordBatch.from_arrays(
                 [ids, versions, pa.array(core.view(np.int64)), pa.array(run.view(np.int64)), pa.array(start),
-                 pa.array(length.astype(np.int32)), pa.array(lead.astype(np.int32))],
-                ["id", "version", "core", "run", "start", "length", "lead"])
+                 pa.array(length.astype(np.int32)), pa.array(lead.astype(np.int32)), pa.array(_settled(ids, versions, core, run, start))],
+                ["id", "version", "core", "run", "start", "length", "lead", "settled"])
 
 
 def _open_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
@@ -140,6 +161,29 @@ def _repeated(group: pa.Table) -> pa.Table:
     return rows.append_column("length", pa.array((last - first).astype(np.int32)))
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of every string of the open runs."""
+    for batch in batches:
+        contexts = batch.column("context").to_pylist()
+        lengths = np.array([len(c) - LENGTH + 1 for c in contexts], np.int64)
+        _, longer = _window_hashes(np.frombuffer(b"".join(contexts), np.uint8))
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        step = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        at = step + (np.cumsum(lengths + LENGTH - 1) - lengths - LENGTH + 1)[owner]
+        rows = batch.select(["id", "version"]).take(pa.array(owner))
+        yield pa.RecordBatch.from_arrays(
+            [*rows.columns, pa.array(np.asarray(batch.column("start"))[owner] + step), pa.array(pair(longer[at], longer[at + LENGTH - 64]).view(np.int64))],
+            ["id", "version", "start", "string"])
+
+
+def _repeated_one_by_one(runs: DataFrame) -> DataFrame:
+    """Strings of the open runs that occurred earlier, found without bringing the runs of a sample together."""
+    strings, place = runs.mapInArrow(_strings, "id bigint, version bigint, start bigint, string bigint"), F.struct("id", "version", "start")
+    several = strings.groupBy("string").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(~F.col("first").eqNullSafe(F.col("last")))
+    later = strings.join(stored(several.select("string", "first"), "repeated_strings"), "string").where(~place.eqNullSafe(F.col("first")))
+    return later.select("id", "version", "start", F.lit(1).alias("length"))
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     kept, removed, runs = [], [], []
     for text, some in zip(texts, spans, strict=True):
@@ -167,28 +211,29 @@ def repeated_strings(documents: DataFrame) -> DataFrame:
     ``documents`` has ``id``, ``version`` (the text's hash) and ``text``.
     """
     samples = documents.mapInArrow(_samples, _SAMPLE)
-    same, order = Window.partitionBy("core"), (F.col("id"), F.col("version"), F.col("start"))
+    # settled runs need no comparison: they are dealt out evenly
+    samples = samples.withColumn("part", F.when(F.col("settled"), F.xxhash64("id", "version", "start")))
+    same, order = Window.partitionBy("core", "part"), (F.col("id"), F.col("version"), F.col("start"))
     place = F.struct(*order)
-    ranked = (samples.withColumn("first", F.min(place).over(same))
-              .withColumn("again", F.lag(place).over(Window.partitionBy("core", "run").orderBy(*order)))
-              .withColumn("runs", F.sum(F.col("again").isNull().cast("long")).over(same))
-              .where((F.col("first") != place) | (F.col("runs") > 1)))
-    status = F.col("again").isNotNull() & (F.col("again") != place)
-    known = stored(ranked.select("id", "version", "core", "start", "length", "lead", status.alias("settled"))
+    ranked = (samples.withColumn("again", F.lag(place).over(Window.partitionBy("core", "part", "run").orderBy(*order)))
+              .withColumn("runs", F.sum(F.col("again").isNull().cast("long")).over(same)))
+    status = F.col("settled") | (F.col("again").isNotNull() & ~F.col("again").eqNullSafe(place))
+    known = stored(ranked.select("id", "version", "core", "start", "length", "lead", "runs", status.alias("settled"))
                    .where(F.col("settled") | (F.col("runs") > 1)), "sampled_suffixes")
 
     still_open = known.where(~F.col("settled"))
     shards = still_open.count() // RUNS_IN_SHARD + 1
     # a document's own runs: no more than its text has
     pending = still_open.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(
-        F.collect_set(F.struct("core", "start", "length", "lead")).alias("open"))
+        F.collect_set(F.struct("core", "start", "length", "lead", "runs")).alias("open"))
     found = documents.join(pending, F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")))
-    contexts = (found.withColumn("context", F.arrow_udf(_open_runs, "array<binary>")("text", "open"))
-                .select("id", "version", F.explode(F.arrays_zip("open", "context")).alias("x"))
-                .select("id", "version", "x.open.*", "x.context").distinct())
-    again = (contexts.groupBy(F.pmod("core", F.lit(shards)).alias("shard"))
-             .applyInArrow(_repeated, "id bigint, version bigint, start bigint, length int"))
-    spans = known.where("settled").select("id", "version", "start", "length").unionByName(again)
+    contexts = stored(found.withColumn("context", F.arrow_udf(_open_runs, "array<binary>")("text", "open"))
+                      .select("id", "version", F.explode(F.arrays_zip("open", "context")).alias("x"))
+                      .select("id", "version", "x.open.*", "x.context").distinct(), "open_runs")
+    again = (contexts.where(F.col("runs") <= RUNS_IN_SHARD).groupBy(F.pmod("core", F.lit(shards)).alias("shard"))
+             .applyInArrow(_repeated, _SPAN))
+    frequent = _repeated_one_by_one(contexts.where(F.col("runs") > RUNS_IN_SHARD))
+    spans = known.where("settled").select("id", "version", "start", "length").unionByName(again).unionByName(frequent)
     return spans.groupBy("id", "version").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newsprism.llm import bpe, decontamination, host_rules, jobs, language_model, license_rules, parity_join, repeated_spans, spelling_trie, url_lists
+from newsprism.llm import bpe, components, decontamination, host_rules, jobs, language_model, license_rules, parity_join, repeated_spans, spelling_trie, url_lists
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -38,7 +38,9 @@ def documents(spark, texts):
     return spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, score string").repartition(3)
 
 
-def test_repeated_spans_equal_brute_force(documents, texts):
+@pytest.mark.parametrize("runs_in_shard", [repeated_spans.RUNS_IN_SHARD, 1])
+def test_repeated_spans_equal_brute_force(documents, texts, monkeypatch, runs_in_shard):
+    monkeypatch.setattr(repeated_spans, "RUNS_IN_SHARD", runs_in_shard)
     found = {r.doc_id: r.found for r in repeated_spans.remove_repeats(documents).collect()}
     seen = set()
     for k, text in enumerate(texts):
@@ -71,6 +73,13 @@ def test_near_duplicates_equal_brute_force(documents, texts, width, percent):
     assert sorted((r.id, r.size, r.component) for r in found) == [(k, len(s), component[k]) for k, s in enumerate(sets)]
 
 
+def test_components_of_stars_chains_and_a_hub_with_the_largest_id(spark):
+    edges = [(1000, k) for k in range(100, 200)] + [(k, k + 1) for k in range(300, 330)] + [(5, 5), (7, 6), (7, 6)]
+    found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(
+        [(k, 100) for k in [*range(100, 200), 1000]] + [(k, 300) for k in range(300, 331)] + [(6, 6), (7, 6)])
+
+
 def test_encoding_equals_the_tokenizer_and_decodes(documents, texts):
     definition = bpe.read_tokenizer()
     whole = Tokenizer.from_str(definition)
