@@ -72,36 +72,45 @@ def block_keys(document: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, perc
     return np.concatenate(owners), np.concatenate(keys)
 
 
-def _sketches(width: int, percent: int):
+def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of documents: their ids, their shingles as (document, hash), and their numbers of shingles."""
+    for batch in batches:
+        for block in text_blocks(batch.column("text")):
+            words = find_words(block)
+            document, hashes = shingles(word_hashes(words), words.per_document, width)
+            sizes = np.bincount(document, minlength=len(block.offsets) - 1)
+            yield batch.column("id").slice(block.first, len(sizes)), document, hashes, sizes
+
+
+def _lists(per_document: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(per_document)].astype(np.int32)), pa.array(values.view(np.int64)))
+
+
+def _sizes(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, _, _, sizes in _shingled(batches, width):
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes)], ["id", "size"])
+    return run
+
+
+def _blocks(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                words = find_words(block)
-                document, hashes = shingles(word_hashes(words), words.per_document, width)
-                sizes = np.bincount(document, minlength=len(block.offsets) - 1)
-                owner, keys = block_keys(document, hashes, sizes, percent)
-                order = np.argsort(owner, kind="stable")
-                where = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(sizes)))].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("id").slice(block.first, len(sizes)), pa.array(sizes),
-                    pa.ListArray.from_arrays(pa.array(where), pa.array(keys[order].view(np.int64)))], ["id", "size", "keys"])
+        for ids, document, hashes, sizes in _shingled(batches, width):
+            owner, keys = block_keys(document, hashes, sizes, percent)
+            keys = _lists(np.bincount(owner, minlength=len(sizes)), keys[np.argsort(owner, kind="stable")])
+            yield pa.RecordBatch.from_arrays([ids, keys], ["id", "keys"])
     return run
 
 
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                words = find_words(block)
-                document, hashes = shingles(word_hashes(words), words.per_document, width)
-                n = len(block.offsets) - 1
-                sketch = np.zeros((n, SKETCH_WORDS), np.uint64)
-                word = (hashes >> np.uint64(6)).astype(np.int64) & (SKETCH_WORDS - 1)
-                np.bitwise_xor.at(sketch, (document, word), np.uint64(1) << (hashes & np.uint64(63)))
-                where = np.searchsorted(document, np.arange(n + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("id").slice(block.first, n), pa.array(np.diff(where).astype(np.int64)), pa.array([s.tobytes() for s in sketch], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(where), pa.array(hashes.view(np.int64)))], ["id", "size", "sketch", "shingles"])
+        for ids, document, hashes, sizes in _shingled(batches, width):
+            sketch = np.zeros((len(sizes), SKETCH_WORDS), np.uint64)
+            word = (hashes >> np.uint64(6)).astype(np.int64) & (SKETCH_WORDS - 1)
+            np.bitwise_xor.at(sketch, (document, word), np.uint64(1) << (hashes & np.uint64(63)))
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(sizes), pa.array([s.tobytes() for s in sketch], pa.binary()), _lists(sizes, hashes)],
+                ["id", "size", "sketch", "shingles"])
     return run
 
 
@@ -139,19 +148,22 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     ``documents`` has ``id`` and ``text``; shingles have ``width`` words, and
     links a Jaccard similarity of ``percent`` hundredths or more (72 at least).
     """
-    sketched = stored(documents.select("id", "text").mapInArrow(_sketches(width, percent), "id bigint, size bigint, keys array<bigint>"), "sketches")
+    documents = documents.select("id", "text")
+    blocks = documents.where(F.col("id").isNotNull()).mapInArrow(_blocks(width, percent), "id bigint, keys array<bigint>")
     order = Window.partitionBy("key").orderBy("id")
-    shared = (sketched.where(F.col("id").isNotNull()).select("id", F.explode("keys").alias("key"))
-              .select("id", F.first("id").over(order).alias("hub")).where(F.col("id") != F.col("hub")).distinct())
-    stars = stored(shared.select(F.col("hub").alias("a"), F.col("id").alias("b")), "candidates")
+    shared = (blocks.select("id", F.explode("keys").alias("key"))
+              .select("id", F.first("id").over(order).alias("hub")).where(F.col("id") != F.col("hub")))
+    stars = stored(shared.groupBy(F.col("hub").alias("a"), F.col("id").alias("b")).agg(F.count("*").alias("n")), "candidates")
     members = stars.select(F.explode(F.array("a", "b")).alias("member")).distinct()
-    texts = documents.select("id", "text").join(members, F.col("id") == F.col("member"), "left_semi")
+    texts = documents.join(members, F.col("id") == F.col("member"), "left_semi")
     sets = stored(texts.mapInArrow(_sets(width), "id bigint, size bigint, sketch binary, shingles array<bigint>"), "shingle_sets")
-    links = stored(_verified(stars, sets, percent), "links")
+    # each document is first held against the one with which it shares most blocks
+    likeliest = stars.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
+    links = stored(_verified(likeliest, sets, percent), "links")
     links = links.unionByName(stored(_verified(_apart(stars, links, sets, percent), sets, percent), "links"))
-    found = connected_components(links)
-    return (sketched.select("id", "size").join(found.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
-            .select("id", "size", F.coalesce("component", "id").alias("component")))
+    found = connected_components(links).withColumnRenamed("id", "_id")
+    sizes = documents.mapInArrow(_sizes(width), "id bigint, size bigint")
+    return sizes.join(found, F.col("id") == F.col("_id"), "left").select("id", "size", F.coalesce("component", "id").alias("component"))
 
 
 def _apart(stars: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
