@@ -4,14 +4,15 @@ A document is its set of word shingles. Each shingle flips one bit of the
 document's sketch, so two sketches differ in at most as many bits as the sets
 differ in shingles. For sets of a given size band, similarity bounds that
 number; a sketch of more blocks than the bound has a block without a difference.
-Documents that share a block are compared, and links are verified on the sets.
+Documents that share a block are compared on their sets.
 
-Documents are not compared all with all, however many share a block: each is
-first held against one of them; the sketches of those still apart are compared
-inside tasks, in parts of a bounded size, and only close ones go on.
+Equal sets are compared once. The others are dealt out to parts of a bounded
+size, so that documents with a common block tend to meet in one part; each task
+compares one pair of parts, and only pairs of parts that share a block are
+compared. However many documents share a passage, no task takes them all.
 
-Null and empty texts have no shingle and no link. Rows that repeat an id count
-as one document; rows without an id are never linked.
+Null and empty texts have no shingle and no link. Rows that repeat an id are
+linked by their own texts; rows without an id are never linked.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +33,10 @@ from newsprism.llm.words import find_words, mix, pair, shingles, text_blocks, wo
 BANDS = [1]
 while BANDS[-1] < 1 << 40:
     BANDS.append(max(BANDS[-1] + 1, BANDS[-1] * 7 // 5))
-#: 64-bit words of a sketch, and of the one it is folded to for a first look.
-SKETCH_WORDS, FOLDED_WORDS = 128, 16
-PART = 4096
+#: Bytes of text in a part, and what each document counts for besides its text.
+PART_BYTES, DOCUMENT_BYTES = 8 << 20, 4 << 10
+#: Pairs of equal shingles that are counted at once.
+PAIRS_AT_ONCE = 1 << 22
 
 
 def block_keys(document: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,76 +75,146 @@ def block_keys(document: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, perc
     return np.concatenate(owners), np.concatenate(keys)
 
 
-def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of documents: their ids, their shingles as (document, hash), and their numbers of shingles."""
+def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of documents: their rows, their shingles as (document, hash), their numbers of shingles, and the codes of their sets."""
     for batch in batches:
         for block in text_blocks(batch.column("text")):
             words = find_words(block)
             document, hashes = shingles(word_hashes(words), words.per_document, width)
             sizes = np.bincount(document, minlength=len(block.offsets) - 1)
-            yield batch.column("id").slice(block.first, len(sizes)), document, hashes, sizes
+            sums, ends = np.r_[np.uint64(0), np.cumsum(mix(hashes), dtype=np.uint64)], np.cumsum(sizes)
+            yield batch.slice(block.first, len(sizes)), document, hashes, sizes, mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64))
 
 
 def _lists(per_document: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(per_document)].astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def _sizes(width: int):
+def _codes(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, _, _, sizes in _shingled(batches, width):
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes)], ["id", "size"])
+        for rows, _, _, sizes, codes in _shingled(batches, width):
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(sizes), pa.array(codes.view(np.int64))], ["id", "size", "code"])
     return run
 
 
 def _blocks(width: int, percent: int):
+    """The sketch blocks of every different set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, document, hashes, sizes in _shingled(batches, width):
+        for rows, document, hashes, sizes, codes in _shingled(batches, width):
             owner, keys = block_keys(document, hashes, sizes, percent)
+            once = np.zeros(len(sizes), bool)
+            once[np.unique(codes, return_index=True)[1]] = True
+            owner, keys = owner[once[owner]], keys[once[owner]]
             keys = _lists(np.bincount(owner, minlength=len(sizes)), keys[np.argsort(owner, kind="stable")])
-            yield pa.RecordBatch.from_arrays([ids, keys], ["id", "keys"])
+            weights = pc.add(pc.fill_null(pc.binary_length(rows.column("text")), 0).cast(pa.int64()), DOCUMENT_BYTES)
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), weights, keys], ["code", "weight", "keys"])
     return run
 
 
-def _sets(width: int):
+def _coded_texts(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, document, hashes, sizes in _shingled(batches, width):
-            sketch = np.zeros((len(sizes), SKETCH_WORDS), np.uint64)
-            word = (hashes >> np.uint64(6)).astype(np.int64) & (SKETCH_WORDS - 1)
-            np.bitwise_xor.at(sketch, (document, word), np.uint64(1) << (hashes & np.uint64(63)))
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes), pa.array([s.tobytes() for s in sketch], pa.binary()), _lists(sizes, hashes)],
-                ["id", "size", "sketch", "shingles"])
+        for rows, _, _, _, codes in _shingled(batches, width):
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), rows.column("text")], ["code", "text"])
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
-    of = lambda name: sets.select(F.col("id").alias(name), F.col("size").alias(f"size_{name}"), F.col("shingles").alias(f"set_{name}"))
-    both = pairs.join(of("a"), "a").join(of("b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.select("a", "b", "size_a", "size_b", shared.alias("shared")).where(
-        100 * F.col("shared") >= percent * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
+def shared_shingles(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """Number of common shingles of each document on the left with each on the right.
 
-
-def _close(percent: int):
-    """Pairs of different components in one part of a cluster whose sketches allow a link."""
+    Both sides list their shingles as (document, hash).
+    """
+    common = np.intersect1d(left[1], right[1])
+    sides = []
+    for document, hashes in (left, right):
+        column = np.searchsorted(common, hashes)
+        held = np.flatnonzero(np.r_[common, np.uint64(0)][column] == hashes) if len(common) else np.zeros(0, np.int64)
+        held = held[column[held] < len(common)]
+        order = held[np.argsort(column[held], kind="stable")]
+        sides.append((document[order], column[order], np.bincount(column[held], minlength=len(common))))
+    (a, a_column, a_times), (b, b_column, b_times) = sides
+    result = np.zeros(shape, np.float32)
+    # a product of matrices takes about a 32nd of the time for each pair
+    dense = a_times * b_times * 32 > shape[0] * shape[1]
+    frequent = np.flatnonzero(dense)
+    for k in range(0, len(frequent), 1024):
+        some = frequent[k: k + 1024]
+        matrices = []
+        for document, column, n in ((a, a_column, shape[0]), (b, b_column, shape[1])):
+            place = np.full(len(common), -1)
+            place[some] = np.arange(len(some))
+            own = np.flatnonzero(place[column] >= 0)
+            matrix = np.zeros((n, len(some)), np.float32)
+            matrix[document[own], place[column[own]]] = 1
+            matrices.append(matrix)
+        result += matrices[0] @ matrices[1].T
+    rare = np.flatnonzero(~dense[a_column])
+    pairs = np.cumsum(b_times[a_column[rare]])
+    first = np.cumsum(b_times) - b_times
+    for k in range(0, int(pairs[-1]) if len(pairs) else 0, PAIRS_AT_ONCE):
+        some = rare[np.searchsorted(pairs, k, "right" if k else "left"): np.searchsorted(pairs, k + PAIRS_AT_ONCE, "right")]
+        times = b_times[a_column[some]]
+        step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        cell = np.repeat(a[some] * shape[1], times) + b[np.repeat(first[a_column[some]], times) + step]
+        result += np.bincount(cell, minlength=result.size).reshape(shape)
+    return result
+
+
+def _compare(width: int, percent: int):
+    """Links between two parts, or within one: each linked set with the lowest number of its group."""
     def run(group: pa.Table) -> pa.Table:
-        ids, component, sizes = (np.asarray(group.column(c)) for c in ("id", "component", "size"))
-        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
-        folded = np.bitwise_xor.reduce(sketches.reshape(len(ids), -1, FOLDED_WORDS), 1)
-        guests = np.flatnonzero(np.asarray(group.column("guest")))
-        found = []
-        for k in guests.tolist():
-            near = np.flatnonzero((component != component[k]) & (100 * np.minimum(sizes, sizes[k]) >= percent * np.maximum(sizes, sizes[k])))
-            for some in (folded, sketches):
-                apart = np.bitwise_count(some[near] ^ some[k]).sum(1, dtype=np.int64)
-                near = near[apart * (100 + percent) <= (sizes[near] + sizes[k]) * (100 - percent)]
-            found.append(np.stack([np.full(len(near), ids[k]), ids[near]], 1))
-        found = np.concatenate([np.zeros((0, 2), np.int64), *found])
-        return pa.table({"a": found.min(1), "b": found.max(1)} if len(found) else {"a": found[:, 0], "b": found[:, 1]})
+        part, low, high = (np.asarray(group.column(c)) for c in ("part", "low", "high"))
+        sides = []
+        for k in (low[0], high[0]):
+            rows = group.filter(pa.array(part == k)).combine_chunks()
+            document, hashes, sizes, begin = [], [], [], 0
+            for _, own, values, counts, _ in _shingled(iter(rows.to_batches()), width):
+                document.append(own + begin)
+                hashes.append(values)
+                sizes.append(counts)
+                begin += len(counts)
+            if not begin:
+                return _LINKS.empty_table()
+            sides.append((np.asarray(rows.column("code")), np.concatenate(sizes), (np.concatenate(document), np.concatenate(hashes))))
+        (a, a_sizes, left), (b, b_sizes, right) = sides
+        shared = shared_shingles(left, right, (len(a), len(b)))
+        linked = shared.astype(np.int64) * (100 + percent) >= percent * (a_sizes[:, None] + b_sizes)
+        # a set is linked to itself within a part, which keeps both of its places in one group
+        lowest = b.copy()
+        while True:
+            of_a = np.where(linked, lowest, _NONE).min(1)
+            of_b = np.minimum(lowest, np.where(linked, of_a[:, None], _NONE).min(0))
+            if (of_b == lowest).all():
+                break
+            lowest = of_b
+        some, others = linked.any(1), linked.any(0)
+        return pa.table([np.r_[a[some], b[others]], np.r_[of_a[some], lowest[others]]], schema=_LINKS)
     return run
 
 
+_NONE = np.iinfo(np.int64).max
+_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+
+def _parts(shared: DataFrame) -> DataFrame:
+    """``code`` and ``part`` of every set that shares a block; sets go where their most shared block does."""
+    weights = shared.groupBy("key").agg(F.sum("weight").alias("total"))
+    homes = stored(shared.join(weights, "key").groupBy("code").agg(F.max(F.struct("total", "key")).alias("home"), F.max("weight").alias("weight")), "homes")
+    buckets = (homes.agg(F.sum("weight")).first()[0] or 0) // PART_BYTES + 1
+    pieces = F.ceil(F.col("home.total") / PART_BYTES)
+    return stored(homes.select("code", F.when(pieces > 1, F.xxhash64("home.key", F.pmod(F.xxhash64("code"), pieces)))
+                               .otherwise(F.pmod(F.xxhash64("home.key"), F.lit(buckets))).alias("part")), "parts")
+
+
+def _meetings(shared: DataFrame, parts: DataFrame) -> DataFrame:
+    """``code``, ``part`` and the pair of parts, ``low`` and ``high``, of each comparison that a set takes part in."""
+    placed = shared.select("key", "code").join(parts, "code")
+    several = placed.groupBy("key").agg(F.sort_array(F.collect_set("part")).alias("parts")).where(F.size("parts") > 1)
+    others = placed.join(several, "key").groupBy("code", "part").agg(F.array_distinct(F.flatten(F.collect_set("parts"))).alias("parts"))
+    pairs = others.select("code", "part", F.explode("parts").alias("other")).where(F.col("part") != F.col("other"))
+    pairs = pairs.unionByName(parts.withColumn("other", F.col("part")))
+    return pairs.select("code", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row: ``id``, ``size`` (distinct shingles) and ``component``, the smallest id it is linked to, directly or not.
 
@@ -149,37 +222,21 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     links a Jaccard similarity of ``percent`` hundredths or more (72 at least).
     """
     documents = documents.select("id", "text")
-    blocks = documents.where(F.col("id").isNotNull()).mapInArrow(_blocks(width, percent), "id bigint, keys array<bigint>")
-    order = Window.partitionBy("key").orderBy("id")
-    shared = (blocks.select("id", F.explode("keys").alias("key"))
-              .select("id", F.first("id").over(order).alias("hub")).where(F.col("id") != F.col("hub")))
-    stars = stored(shared.groupBy(F.col("hub").alias("a"), F.col("id").alias("b")).agg(F.count("*").alias("n")), "candidates")
-    members = stars.select(F.explode(F.array("a", "b")).alias("member")).distinct()
-    texts = documents.join(members, F.col("id") == F.col("member"), "left_semi")
-    sets = stored(texts.mapInArrow(_sets(width), "id bigint, size bigint, sketch binary, shingles array<bigint>"), "shingle_sets")
-    # each document is first held against the one with which it shares most blocks
-    likeliest = stars.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
-    links = stored(_verified(likeliest, sets, percent), "links")
-    links = links.unionByName(stored(_verified(_apart(stars, links, sets, percent), sets, percent), "links"))
-    found = connected_components(links).withColumnRenamed("id", "_id")
-    sizes = documents.mapInArrow(_sizes(width), "id bigint, size bigint")
-    return sizes.join(found, F.col("id") == F.col("_id"), "left").select("id", "size", F.coalesce("component", "id").alias("component"))
-
-
-def _apart(stars: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a cluster of candidates but no component yet, and may be linked.
-
-    The documents of a cluster outside its first component meet every part of
-    it; the others are dealt out to the parts.
-    """
-    clusters = connected_components(stars).withColumnRenamed("component", "cluster")
-    known = connected_components(links)
-    placed = clusters.join(known, "id", "left").select("id", "cluster", F.coalesce("component", "id").alias("component"))
-    open_ones = placed.groupBy("cluster").agg(F.count("*").alias("n"), F.min("component").alias("main"), F.max("component").alias("other")).where("main < other")
-    rows = placed.join(open_ones, "cluster").withColumn("parts", F.ceil(F.col("n") / PART).cast("int"))
-    home = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    guest = F.col("component") != F.col("main")
-    parts = F.when(guest, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(home))
-    dealt = rows.select("id", "cluster", "component", guest.alias("guest"), F.explode(parts).alias("part"))
-    dealt = dealt.join(sets.select("id", "size", "sketch"), "id")
-    return dealt.groupBy("cluster", "part").applyInArrow(_close(percent), "a bigint, b bigint").distinct()
+    coded = stored(documents.mapInArrow(_codes(width), "id bigint, size bigint, code bigint"), "shingle_sets")
+    known = documents.where(F.col("id").isNotNull())
+    blocks = known.mapInArrow(_blocks(width, percent), "code bigint, weight bigint, keys array<bigint>")
+    same = Window.partitionBy("key")
+    shared = (blocks.select("code", "weight", F.explode("keys").alias("key"))
+              .withColumn("first", F.min("code").over(same)).withColumn("last", F.max("code").over(same)).where("first < last"))
+    shared = stored(shared.groupBy("key", "code").agg(F.max("weight").alias("weight")), "shared_blocks")
+    parts = _parts(shared)
+    texts = known.mapInArrow(_coded_texts(width), "code bigint, text string").join(parts.select("code"), "code", "left_semi").dropDuplicates(["code"])
+    met = _meetings(shared, parts).join(texts, "code")
+    links = stored(met.groupBy("low", "high").applyInArrow(_compare(width, percent), "a bigint, b bigint"), "links")
+    groups = connected_components(links).select(F.col("id").alias("_code"), F.col("component").alias("_group"))
+    linked = coded.join(groups, F.col("code") == F.col("_code"), "left").select("id", "size", F.coalesce("_group", "code").alias("group"))
+    linked = stored(linked, "groups")
+    lowest = linked.where("id is not null and size > 0").groupBy("group").agg(F.min("id").alias("lowest"), F.count("*").alias("n")).where("n > 1")
+    lowest = stored(lowest.select(F.col("group").alias("_group"), "lowest"), "lowest_ids")
+    own = F.when(F.col("id").isNotNull() & (F.col("size") > 0), F.col("lowest"))
+    return linked.join(lowest, F.col("group") == F.col("_group"), "left").select("id", "size", F.coalesce(own, "id").alias("component"))

@@ -73,6 +73,23 @@ def test_near_duplicates_equal_brute_force(documents, texts, width, percent):
     assert sorted((r.id, r.size, r.component) for r in found) == [(k, len(s), component[k]) for k, s in enumerate(sets)]
 
 
+def test_documents_with_a_common_passage_are_compared_in_bounded_parts(spark, monkeypatch):
+    passage, sizes = prose(20, 50), []
+    rows = [(k, f"{prose(100 + k, 60)} {passage}") for k in range(300)] + [(300 + k, f"{prose(100 + k, 60)} {passage} end") for k in range(0, 300, 7)]
+    monkeypatch.setattr(parity_join, "PART_BYTES", 40 * parity_join.DOCUMENT_BYTES)
+    meetings = parity_join._meetings
+
+    def counted(*tables):
+        found = meetings(*tables)
+        sizes.extend(r["count"] for r in found.groupBy("low", "high").count().collect())
+        return found
+
+    monkeypatch.setattr(parity_join, "_meetings", counted)
+    found = parity_join.near_duplicates(spark.createDataFrame(rows, "id long, text string")).collect()
+    assert {r.id: r.component for r in found} == {k: k - 300 if k >= 300 else k for k, _ in rows}
+    assert max(sizes) < 160
+
+
 def test_components_of_stars_chains_and_a_hub_with_the_largest_id(spark):
     edges = [(1000, k) for k in range(100, 200)] + [(k, k + 1) for k in range(300, 330)] + [(5, 5), (7, 6), (7, 6)]
     found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
