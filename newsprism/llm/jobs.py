@@ -63,10 +63,10 @@ def remove_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of documents linked by nine tenths of their three-word shingles."""
+    """Groups of documents linked by nine tenths of their three-word shingles, and how many links each has."""
     documents = read_table(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text")
     return parity_join.near_duplicates(documents, width=3, percent=90).select(
-        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"), "n_links")
 
 
 def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def block_keys(document: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, perc
     """
     bands = np.array(BANDS)
     band = np.searchsorted(bands, sizes, "right") - 1
-    owners, keys = [], []
+    owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for step in (0, 1):
         # a document also joins the next band if a partner may be that large
         joins = (sizes > 0) & (sizes * 100 >= bands[band + 1] * percent if step else True)
@@ -160,7 +160,10 @@ def shared_shingles(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray
 
 
 def _compare(width: int, percent: int):
-    """Links between two parts, or within one: each linked set with the lowest number of its group."""
+    """Links between two parts, or within one.
+
+    Each linked set is returned with the lowest code of its group, and with the number of documents of the other sets it is linked to.
+    """
     def run(group: pa.Table) -> pa.Table:
         part, low, high = (np.asarray(group.column(c)) for c in ("part", "low", "high"))
         sides = []
@@ -174,8 +177,8 @@ def _compare(width: int, percent: int):
                 begin += len(counts)
             if not begin:
                 return _LINKS.empty_table()
-            sides.append((np.asarray(rows.column("code")), np.concatenate(sizes), (np.concatenate(document), np.concatenate(hashes))))
-        (a, a_sizes, left), (b, b_sizes, right) = sides
+            sides.append((np.asarray(rows.column("code")), np.asarray(rows.column("times")), np.concatenate(sizes), (np.concatenate(document), np.concatenate(hashes))))
+        (a, a_times, a_sizes, left), (b, b_times, b_sizes, right) = sides
         shared = shared_shingles(left, right, (len(a), len(b)))
         linked = shared.astype(np.int64) * (100 + percent) >= percent * (a_sizes[:, None] + b_sizes)
         # a set is linked to itself within a part, which keeps both of its places in one group
@@ -187,12 +190,16 @@ def _compare(width: int, percent: int):
                 break
             lowest = of_b
         some, others = linked.any(1), linked.any(0)
-        return pa.table([np.r_[a[some], b[others]], np.r_[of_a[some], lowest[others]]], schema=_LINKS)
+        if low[0] == high[0]:
+            of_each = linked @ b_times - a_times, np.zeros(len(b), np.int64)
+        else:
+            of_each = linked @ b_times, a_times @ linked
+        return pa.table([np.r_[a[some], b[others]], np.r_[of_a[some], lowest[others]], np.r_[of_each[0][some], of_each[1][others]]], schema=_LINKS)
     return run
 
 
 _NONE = np.iinfo(np.int64).max
-_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())])
 
 
 def _parts(shared: DataFrame) -> DataFrame:
@@ -216,7 +223,10 @@ def _meetings(shared: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Per row: ``id``, ``size`` (distinct shingles) and ``component``, the smallest id it is linked to, directly or not.
+    """Per row: ``id``, ``size`` (distinct shingles), ``component`` and ``n_links``.
+
+    ``component`` is the smallest id that the document is linked to, directly or
+    not; ``n_links`` counts the documents that are similar to it themselves.
 
     ``documents`` has ``id`` and ``text``; shingles have ``width`` words, and
     links a Jaccard similarity of ``percent`` hundredths or more (72 at least).
@@ -230,13 +240,20 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
               .withColumn("first", F.min("code").over(same)).withColumn("last", F.max("code").over(same)).where("first < last"))
     shared = stored(shared.groupBy("key", "code").agg(F.max("weight").alias("weight")), "shared_blocks")
     parts = _parts(shared)
-    texts = known.mapInArrow(_coded_texts(width), "code bigint, text string").join(parts.select("code"), "code", "left_semi").dropDuplicates(["code"])
+    texts = known.mapInArrow(_coded_texts(width), "code bigint, text string").join(parts.select("code"), "code", "left_semi")
+    texts = texts.groupBy("code").agg(F.first("text").alias("text"), F.count("*").alias("times"))
     met = _meetings(shared, parts).join(texts, "code")
-    links = stored(met.groupBy("low", "high").applyInArrow(_compare(width, percent), "a bigint, b bigint"), "links")
-    groups = connected_components(links).select(F.col("id").alias("_code"), F.col("component").alias("_group"))
-    linked = coded.join(groups, F.col("code") == F.col("_code"), "left").select("id", "size", F.coalesce("_group", "code").alias("group"))
+    links = stored(met.groupBy("low", "high").applyInArrow(_compare(width, percent), "a bigint, b bigint, n bigint"), "links")
+    groups = connected_components(links).select("id", F.col("component").alias("_group"))
+    others = links.groupBy(F.col("a").alias("_code")).agg(F.sum("n").alias("others"))
+    groups = others.join(groups, F.col("_code") == F.col("id"), "left").select("_code", "_group", "others")
+    has_links = F.col("id").isNotNull() & (F.col("size") > 0)
+    copies = coded.where(has_links).groupBy(F.col("code").alias("_copied")).agg((F.count("*") - 1).alias("copies")).where("copies > 0")
+    linked = (coded.join(groups, F.col("code") == F.col("_code"), "left").join(stored(copies, "copies"), F.col("code") == F.col("_copied"), "left")
+              .select("id", "size", F.coalesce("_group", "code").alias("group"),
+                      F.when(has_links, F.coalesce("others", F.lit(0)) + F.coalesce("copies", F.lit(0))).otherwise(0).alias("n_links")))
     linked = stored(linked, "groups")
-    lowest = linked.where("id is not null and size > 0").groupBy("group").agg(F.min("id").alias("lowest"), F.count("*").alias("n")).where("n > 1")
+    lowest = linked.where("n_links > 0").groupBy("group").agg(F.min("id").alias("lowest"))
     lowest = stored(lowest.select(F.col("group").alias("_group"), "lowest"), "lowest_ids")
-    own = F.when(F.col("id").isNotNull() & (F.col("size") > 0), F.col("lowest"))
-    return linked.join(lowest, F.col("group") == F.col("_group"), "left").select("id", "size", F.coalesce(own, "id").alias("component"))
+    component = F.coalesce(F.when(F.col("n_links") > 0, F.col("lowest")), "id")
+    return linked.join(lowest, F.col("group") == F.col("_group"), "left").select("id", "size", component.alias("component"), "n_links")

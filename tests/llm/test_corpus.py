@@ -63,14 +63,25 @@ def test_near_duplicates_equal_brute_force(documents, texts, width, percent):
         return {tuple(words[k: k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
 
     sets = [shingles(t) for t in texts]
-    component = list(range(len(sets)))
+    component, links = list(range(len(sets))), [0] * len(sets)
     for a, x in enumerate(sets):
         for b in range(a):
             if x and sets[b] and 100 * len(x & sets[b]) >= percent * len(x | sets[b]):
+                links[a], links[b] = links[a] + 1, links[b] + 1
                 old, new = max(component[a], component[b]), min(component[a], component[b])
                 component = [new if c == old else c for c in component]
     found = parity_join.near_duplicates(documents.withColumnRenamed("doc_id", "id"), width, percent).collect()
-    assert sorted((r.id, r.size, r.component) for r in found) == [(k, len(s), component[k]) for k, s in enumerate(sets)]
+    assert sorted((r.id, r.size, r.component, r.n_links) for r in found) == [(k, len(s), component[k], links[k]) for k, s in enumerate(sets)]
+
+
+@pytest.mark.parametrize("part_bytes", [parity_join.PART_BYTES, 1])
+def test_every_link_of_a_group_is_counted(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(parity_join, "PART_BYTES", part_bytes)
+    words = prose(30, 300).split()
+    texts = [" ".join([*words[:k], f"changed{k}", *words[k + 1:]]) for k in (40, 150, 260)]
+    rows = list(enumerate([*texts, texts[0], prose(31, 300), None, None]))
+    found = parity_join.near_duplicates(spark.createDataFrame([*rows, (None, texts[0])], "id long, text string")).collect()
+    assert {(r.id, r.component, r.n_links) for r in found} == {*((k, 0, 3) for k in range(4)), *((k, k, 0) for k in (4, 5, 6)), (None, None, 0)}
 
 
 def test_documents_with_a_common_passage_are_compared_in_bounded_parts(spark, monkeypatch):
