@@ -4,23 +4,25 @@ Known licence sentences have identifiers; a rule is the ordered sequence of
 identifiers that states a licence. A document's known sentences, in their
 order, are matched against the rules; other sentences may stand between them.
 
-Sentences are compared by their letters and digits only, in lower case. Null and
-empty texts, and texts without a known sentence, have no row. Repeated rows and
+Sentences are compared by their letters and digits only, in lower case, however
+their lines are wrapped. Null and empty texts, and texts without a known sentence, have no row. Repeated rows and
 repeated statements are reported once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Sentences of public licence texts and notices, by identifier.
 SENTENCES = {
     "mit-released": "Released under the MIT License.",
     "mit-licensed": "Licensed under the MIT License.",
-    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     "mit-condition": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
-    "as-is": "The software is provided \"as is\", without warranty of any kind, express or implied",
+    "as-is": "The software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement.",
     "apache-licensed": "Licensed under the Apache License, Version 2.0.",
     "apache-notice": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache-comply": "you may not use this file except in compliance with the License.",
@@ -64,40 +66,53 @@ RULES = [
 ]
 
 
-def normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+#: Stands between the pieces of a text.
+CUT = "¶"
 
 
-def sentences(text: Column) -> Column:
-    """Sentences in order: cut at colons, semicolons and stops before white space, and at empty lines.
+def pieces(text: Column) -> Column:
+    """The text's words in lower case, with a mark wherever a sentence may begin or end.
 
-    A single line break inside a sentence counts as a space, except after a stop.
+    That is after a comma, colon, semicolon or stop before white space, at an
+    empty line, and at a line that begins with a capital.
     """
-    return F.split(text, r"(?<=[.;:,])\s+|\n\s*\n|\n(?=\p{Lu})")
+    marked = F.regexp_replace(text, r"(?<=[.;:,])\s+|\n\s*\n|\n(?=\p{Lu})", CUT)
+    words = F.regexp_replace(F.lower(marked), rf"[^\p{{L}}\p{{N}}{CUT}]+", " ")
+    return F.regexp_replace(F.concat(F.lit(CUT), words, F.lit(CUT)), f" ?{CUT} ?", CUT)
+
+
+def _pattern(sentence: str) -> str:
+    """A sentence from one mark to another; marks between its words do not matter, as lines are wrapped anywhere."""
+    words = re.findall(r"[^\W_]+", sentence.lower())
+    return f"(?<={CUT})" + f"[ {CUT}]+".join(words) + f"(?={CUT})"
 
 
-def _known_sentences(spark: SparkSession, known: dict[str, str]) -> DataFrame:
-    rows = spark.createDataFrame(list(known.items()), "sentence_id string, sentence string")
-    parts = rows.select("sentence_id", F.posexplode(sentences(F.col("sentence"))).alias("part", "sentence"), F.size(sentences(F.col("sentence"))).alias("n_parts"))
-    return parts.select("sentence_id", "part", "n_parts", normalised(F.col("sentence")).alias("sentence"))
+def _n_marks(text: Column) -> Column:
+    return F.length(text) - F.length(F.translate(text, CUT, ""))
 
 
 def find_licenses(documents: DataFrame, known: dict[str, str] | None = None, rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """One row per document and licence it states: ``doc_id``, ``license``, ``sentence_ids``, ``place``.
 
-    ``place`` is the number of the sentence with which the statement begins.
+    ``place`` is the number of the piece of text with which the statement begins.
     """
     spark = documents.sparkSession
     known, rules = known or SENTENCES, rules or RULES
-    table = F.broadcast(_known_sentences(spark, known))  # as long as the list above
-    found = (documents.select("doc_id", F.posexplode(sentences(F.col("text"))).alias("place", "sentence"))
-             .select("doc_id", "place", normalised(F.col("sentence")).alias("sentence")).join(table, "sentence"))
-    # a sentence counts when all its parts follow one another
-    whole = (found.groupBy("doc_id", "sentence_id", (F.col("place") - F.col("part")).alias("place"))
-             .agg(F.countDistinct("part").alias("n"), F.first("n_parts").alias("n_parts")).where(F.col("n") == F.col("n_parts")))
+    patterns = {name: _pattern(sentence) for name, sentence in known.items()}
+    # most texts lack even the longest word of every sentence, and need no closer look
+    longest = {max(re.findall(r"[^\W_]+", sentence.lower()), key=len) for sentence in known.values()}
+    documents = documents.where(F.col("text").rlike(f"(?iu){'|'.join(sorted(longest))}"))
+    texts = documents.select("doc_id", pieces(F.col("text")).alias("text")).where(F.col("text").rlike("|".join(patterns.values())))
+
+    def found(name: str, pattern: str) -> Column:
+        around = F.split("text", pattern)
+        return F.struct(F.lit(name).alias("sentence_id"), (_n_marks(F.get(around, F.lit(0))) - 1).alias("place"),
+                        (_n_marks(F.col("text")) - _n_marks(F.element_at(around, -1)) - 1).alias("last"), (F.size(around) > 1).alias("there"))
+
+    whole = texts.select("doc_id", F.inline(F.array(*[found(*x) for x in patterns.items()]))).where("there")
+    first = whole.groupBy("doc_id", "sentence_id").agg(F.min("place").alias("place"), F.max("last").alias("last"))
     steps = spark.createDataFrame([(k, name, ids, ids[0]) for k, (name, ids) in enumerate(rules)],
                                   "rule int, license string, sentence_ids array<string>, sentence_id string")
-    first = whole.groupBy("doc_id", "sentence_id").agg(F.min("place").alias("place"), F.max("place").alias("last"))
     # a document has at most as many different known sentences as the list has
     places = first.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("sentence_id", F.struct("place", "last")))).alias("places"))
     stated = places.join(F.broadcast(steps), F.array_contains(F.map_keys("places"), F.col("sentence_id")))

@@ -172,6 +172,36 @@ def test_license_rules_need_their_sentences_in_order(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (3, "Apache-2.0")}
 
 
+def test_complete_and_wrapped_licence_texts(spark):
+    mit = """MIT License
+
+Copyright (c) 2020 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+"""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+    rows = [(1, mit), (2, apache), (3, gpl), (4, "Text.\nReleased under the\nMIT License.\nMore"), (5, "Released under the\nMIT License\nCopyright"),
+            (6, "It was not released under the MIT License."), (7, mit.replace("\n", "\r\n"))]
+    found = license_rules.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (2, "Apache-2.0"), (3, "GPL-3.0-or-later"), (4, "MIT"), (5, "MIT"), (7, "MIT")}
+    assert {r.doc_id: r.place for r in found}[4] == 1
+
+
 def test_monotone_sequence_and_spelling_probabilities():
     values = np.cumsum(np.random.default_rng(0).integers(0, 40, 1000))
     assert (spelling_trie.Monotone(spelling_trie.Monotone.encode(values))[np.arange(1000)] == values).all()
