@@ -237,10 +237,15 @@ def repeated_strings(documents: DataFrame) -> DataFrame:
     return spans.groupBy("id", "version").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` (with ``doc_id`` and ``text``) and a column ``found``: ``kept`` bytes, ``n_removed``, ``n_spans``."""
-    keyed = documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), F.col("text"))
+def remove_repeats(documents: DataFrame, row: str | None = None) -> DataFrame:
+    """``documents`` (with ``doc_id`` and ``text``) and a column ``found``: ``kept`` bytes, ``n_removed``, ``n_spans``.
+
+    ``row`` may name a column with another number in every row: then rows that
+    repeat an id and its text count as several documents, in its order.
+    """
+    version = documents[row] if row else F.xxhash64(documents["text"])
+    keyed = documents.select(F.col("doc_id").alias("id"), version.alias("version"), F.col("text"))
     spans = stored(repeated_strings(keyed), "repeated_strings").withColumnRenamed("id", "_id").withColumnRenamed("version", "_version")
-    joined = documents.join(spans, documents["doc_id"].eqNullSafe(spans["_id"]) & (F.xxhash64(documents["text"]) == spans["_version"]), "left")
+    joined = documents.join(spans, documents["doc_id"].eqNullSafe(spans["_id"]) & (version == spans["_version"]), "left")
     cut = F.arrow_udf(_cut, "struct<kept: binary, n_removed: bigint, n_spans: bigint>")
     return joined.select(*[documents[c] for c in documents.columns], cut(documents["text"], spans["spans"]).alias("found"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from newsprism.llm import bpe, components, decontamination, host_rules, jobs, language_model, license_rules, parity_join, repeated_spans, spelling_trie, url_lists
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -101,6 +102,19 @@ def test_documents_with_a_common_passage_are_compared_in_bounded_parts(spark, mo
     assert max(sizes) < 160
 
 
+def test_pipeline_stages_tell_rows_apart_without_ids(spark, tmp_path):
+    one, two, item = prose(40, 100), prose(41, 100), prose(42, 30)
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (None, f"{prose(43, 50)} {item}"), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.char_length("text").cast("long")).repartition(3)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter([(1, one), (None, two), *rows[5:]])
+    cut = corpus_pipeline.cut_repeated_spans(spark, docs.where(F.col("text") == one), str(tmp_path))
+    assert [r.text for r in cut.collect()] == [one]
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert clean.count() == 7 and clean.where(F.col("text").contains(item)).count() == 0
+
+
 def test_components_of_stars_chains_and_a_hub_with_the_largest_id(spark):
     edges = [(1000, k) for k in range(100, 200)] + [(k, k + 1) for k in range(300, 330)] + [(5, 5), (7, 6), (7, 6)]
     found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
