@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from newsprism.llm import bpe, components, decontamination, host_rules, jobs, language_model, license_rules, parity_join, repeated_spans, spelling_trie, url_lists
+from newsprism.llm import bpe, components, decontamination, host_rules, jobs, language_model, license_rules, parity_join, repeated_spans, spelling_trie, toxicity, url_lists
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -240,6 +240,13 @@ def test_classifiers_on_held_out_labels(spark, data_root, job, label, least):
     assert found.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
 
 
+def test_toxicity_learns_from_2500_documents_a_class(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(toxicity, "labelled_texts", lambda *a: asked.append(a[-1]) or pa.table({"label": pa.array([], pa.int32()), "text": pa.array([], pa.string())}))
+    toxicity.fit_toxicity(None, spark.createDataFrame([], "doc_id long, toxic int"), F.lit(True))
+    assert asked == [2500]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "id long, text string")
     assert parity_join.near_duplicates(none).count() == 0
