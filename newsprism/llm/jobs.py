@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.llm import (bpe, decontamination, host_rules, language_model, license_rules, line_quality, parity_join, repeated_spans,
                            segment_search, toxicity, whitening)
 from newsprism.llm.samples import id_remainder
 from newsprism.llm.storage import stored
+from newsprism.llm.vectors import finite_vectors
 from newsprism.sources.tables import read_table
 
 
@@ -77,9 +78,10 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", (id_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def fixed_point(column: str, scale: int, shift: int = 0) -> Column:
-    """The entries of a vector as whole numbers: ``scale`` times each, rounded down, plus ``shift``."""
-    return F.transform(column, lambda x: F.floor(x.cast("double") * scale) + shift)
+def fixed_point_embeddings(spark: SparkSession, tables_dir: str, scale: int, shift: int = 0) -> DataFrame:
+    """``vec_id`` and ``vector``, the entries as whole numbers: ``scale`` times each, rounded down, plus ``shift``."""
+    usable = finite_vectors(read_table(spark, tables_dir, "embeddings"), "embedding")
+    return usable.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale) + shift).alias("vector"))
 
 
 def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,15 +91,14 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     squared number of vectors, in whole numbers. ``whitened`` is null for a
     component in which the embeddings do not vary.
     """
-    fixed = read_table(spark, tables_dir, "embeddings").select("vec_id", fixed_point("embedding", 64, 1_000_000).alias("vector"))
-    rows, model = whitening.fit_whitening(fixed, "vector", components=32)
-    white = rows.withColumn("whitened", model.apply()("vector"))
-    error = whitening.identity_error(white, "whitened", model)
+    rows, model = whitening.fit_whitening(fixed_point_embeddings(spark, tables_dir, 64, 1_000_000), "vector", components=32)
     sums = F.array(*map(F.lit, model.sums)).cast("array<long>")
     apart = F.zip_with("vector", sums, lambda x, total: x * model.n - total)
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: total + x * x)
+    white = stored(rows.select("vec_id", deviation.alias("deviation"), model.apply()("vector").alias("whitened")), "whitened_embeddings")
+    error = whitening.identity_error(white, "whitened", model)
     explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
-    parts = white.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "value"))
+    parts = white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value"))
     return parts.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
                         F.nanvl("value", F.lit(None).cast("double")).alias("whitened"), F.get(explained, "place").alias("explained"),
                         F.lit(error).alias("identity_error"))
@@ -105,5 +106,5 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five embeddings with the highest inner products for every fiftieth id, among all embeddings."""
-    fixed = read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), fixed_point("embedding", 256).alias("vector"))
-    return segment_search.highest_products(fixed, F.col("id") % 50 == 0, k=5).withColumnRenamed("id", "vec_id")
+    vectors = fixed_point_embeddings(spark, tables_dir, 256).withColumnRenamed("vec_id", "id")
+    return segment_search.highest_products(vectors, F.col("id") % 50 == 0, k=5).withColumnRenamed("id", "vec_id")

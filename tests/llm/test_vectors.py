@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from newsprism.llm import segment_search, whitening
+from newsprism.llm import jobs, segment_search, whitening
 
 ROWS = "id long, vector array<double>, row string, whitened int"  # the last two are there to clash
 
@@ -96,3 +96,17 @@ def test_search_with_few_rows(spark):
     assert segment_search.highest_products(empty, F.lit(True), k=5).count() == 0
     two = spark.createDataFrame([(1, [1, 2]), (2, [3, 4])], "id long, vector array<long>")
     assert sorted(map(tuple, segment_search.highest_products(two, F.lit(True), k=5).collect())) == [(1, 1, 2, 11), (2, 1, 1, 11)]
+
+
+def test_jobs_leave_out_unusable_embeddings(spark, tmp_path):
+    draw = np.random.default_rng(6)
+    good = draw.normal(size=(60, 4)).astype(np.float32).tolist()
+    bad = [None, [float("nan"), 0.0, 0.0, 0.0], [float("-inf"), 0.0, 0.0, 0.0], [None, 0.0, 0.0, 0.0]]
+    spark.createDataFrame([*enumerate(good + bad)], "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    white = jobs.whiten_embeddings(spark, str(tmp_path)).toPandas()
+    assert len(white) == 60 * 4 and set(white["vec_id"]) == set(range(60)) and set(white["n"]) == {60}
+    fixed = np.floor(np.array(good, float) * 64).astype(int)
+    assert white.groupby("vec_id")["deviation"].first().tolist() == ((60 * fixed - fixed.sum(axis=0)) ** 2).sum(axis=1).tolist()
+    assert white["identity_error"].max() < 1e-9
+    found = jobs.search_embeddings(spark, str(tmp_path)).toPandas()
+    assert len(found) == 10 and found["vec_id"].max() < 60
