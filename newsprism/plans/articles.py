@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsprism.functions import hashing, text
 from newsprism.operators import articles as arts
-from newsprism.operators import similarity, store
+from newsprism.operators import copies, similarity, store
 from newsprism.plans import inputs
 from newsprism.session import run_folder
 from newsprism.sources import lake
@@ -79,6 +79,17 @@ def similar_title_pairs(spark: SparkSession, tables: str, threshold: float = 0.7
     return similarity.similar_title_pairs(inputs.first_articles(spark, tables, columns=["title"]), threshold)
 
 
+def deduplicate_corpus(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Every article with the article kept of its group of near-identical texts; the kept articles become a new table."""
+    first = inputs.first_articles(spark, tables, columns=["content", "crawlTime"])
+    groups = copies.group_copies(first.select("id", "crawlTime", copies.word_set(text.clean_text("content")).alias("words")))
+    out = out or run_folder(spark, "deduplicated")
+    groups = lake.overwrite_table(groups, f"{out}/groups")
+    kept = inputs.first_articles(spark, tables).join(groups.where("id = kept_id").select("id"), "id", "left_semi")
+    lake.overwrite_table(kept.select(*ARTICLE_COLUMNS), f"{out}/articles")
+    return groups
+
+
 def cleaned_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Every parseable message with title, description and content cleaned."""
     decoded = inputs.decoded_messages(spark, tables).filter("parse_ok")
