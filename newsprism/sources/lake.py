@@ -33,16 +33,15 @@ def read_lake(spark: SparkSession, path: str, format: str = "parquet", merge_sch
 
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, trigger: str | None = "10 seconds",
-                  format: str = "parquet", available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
-    """Checkpointed append of a stream to a lake table.
+                  format: str = "parquet", available_now: bool = False, options: dict[str, str] | None = None) -> StreamingQuery:
+    """Checkpointed append of a stream to a lake table, or to a topic with ``format="kafka"``.
 
     The file sink records committed batches in its own log, so a restart from
     ``checkpoint`` never appends a batch twice.
     """
-    writer = (df.writeStream.outputMode("append").format(format)
-              .option("path", path).option("checkpointLocation", checkpoint))
-    if query_name:
-        writer = writer.queryName(query_name)
+    writer = df.writeStream.outputMode("append").format(format).options(**(options or {})).option("checkpointLocation", checkpoint)
+    if format != "kafka":
+        writer = writer.option("path", path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger:

@@ -73,10 +73,12 @@ def decode_articles(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     false. Unknown fields are ignored; missing and mistyped ones are null;
     strings are kept exactly as decoded.
     """
-    # as the only element of an array, a value that ends early or goes on does not parse
-    parsed = F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")), T.ArrayType(T.StructType(ARTICLE_FIELDS)))
-    ok = F.coalesce((F.size("_a") == 1) & F.get("_a", F.lit(0)).isNotNull(), F.lit(False))
-    return (messages.select(*keep, parsed.alias("_a"))
+    # a value that ends early or goes on does not parse as the only element of an array or, if it closes that, as a field of an object
+    value = F.col("value").cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(T.StructType(ARTICLE_FIELDS)))
+    whole = F.json_object_keys(F.concat(F.lit('{"value":'), value, F.lit("}"))).isNotNull()
+    ok = F.coalesce(F.col("_whole") & (F.size("_a") == 1) & F.get("_a", F.lit(0)).isNotNull(), F.lit(False))
+    return (messages.select(*keep, parsed.alias("_a"), whole.alias("_whole"))
             .select(*keep, ok.alias("parse_ok"), F.when(ok, F.get("_a", F.lit(0))).alias("_a"))
             .select(*keep, "parse_ok", *[F.col(f"_a.{c}").alias(c) for c in ARTICLE_COLUMNS]))
 

@@ -8,7 +8,8 @@ VALUES = [
     ('{"id":"a"}', True, "a"), (' {"id":"a"} \n', True, "a"), ("{}", True, None), ('{"other":1}', True, None),
     ('{"tags":5}', True, None), ('{"tags":5,"id":"q"}', True, "q"), ('{"id":"a"} x', False, None), ('{"id":"a"}{"id":"b"}', False, None),
     ('{"id":"a"},{"id":"b"}', False, None), ("5", False, None), ('[{"id":"a"}]', False, None), ('{"id":', False, None),
-    ("", False, None), (" ", False, None), (None, False, None), ("null", False, None),
+    ('{"id":"a"}]x', False, None), ('{"id":"a"}}x', False, None), ('{"id":"a"}]', False, None), ('{"id":"a"}}', False, None),
+    ('{"id":"a"}}]', False, None), ('{"id":"a"}]}', False, None), ('{"id":"]}","x":[{}]}', True, "]}"), ("", False, None), (" ", False, None), (None, False, None), ("null", False, None),
 ]
 
 

@@ -1,5 +1,7 @@
 """Streaming jobs: restarts add nothing, and streams agree with their batch counterparts."""
 
+import datetime as dt
+import json
 import tempfile
 
 import pytest
@@ -37,20 +39,86 @@ def test_clean_stream_one_row_per_id(spark, sf001):
 
 
 def test_clean_stream_publishes_after_a_fault_between_its_writes(spark, sf001, monkeypatch):
-    out, publish = _folder(), streams.write_messages
+    out, publish = _folder(), streams.encode_messages
 
     def fail(*_, **__):
         raise RuntimeError("stopped between the writes")
 
-    monkeypatch.setattr(streams, "write_messages", fail)
+    monkeypatch.setattr(streams, "encode_messages", fail)
     with pytest.raises(Exception, match="stopped between the writes"):
         streams.clean_article_stream(spark, sf001, out=out)
-    monkeypatch.setattr(streams, "write_messages", publish)
+    monkeypatch.setattr(streams, "encode_messages", publish)
     stored = streams.clean_article_stream(spark, sf001, out=out).where("id IS NOT NULL")
     topic = spark.read.parquet(f"{out}/news_cleaned")
     assert stored.count() == topic.count() == topic.select("key").distinct().count() > 0
 
 
+# Made-up messages: (id, minute, offset, title), in the order in which their files arrive.
+FILES = [
+    [("a", 50, 7, "late copy"), ("b", 40, 8, "only"), ("a", 30, 9, "middle"), (None, 20, 10, "no id")],
+    [("a", 10, 20, "first"), ("c", 60, 21, "second offset"), ("c", 60, 20, "first offset")],
+    [("b", 45, 30, "too new"), ("d", 5, 31, "very late but new"), ("a", 30, 3, "again")],
+]
+
+
+def _messages(spark, rows):
+    """Message envelopes with JSON articles."""
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    values = [(json.dumps({"id": i, "title": t, "url": "u", "source": "s", "crawlTime": minute, "content": f"{t} " + "word " * 30}).encode(),
+               0, offset, base + dt.timedelta(minutes=minute)) for i, minute, offset, t in rows]
+    return spark.createDataFrame(values, "value binary, partition int, offset long, timestamp timestamp").coalesce(1)
+
+
+@pytest.mark.parametrize("job", ["dedup", "clean"])
+def test_first_message_wins_whatever_file_brings_it(spark, job):
+    tables, out = _folder(), _folder()
+    as_of = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
+
+    def drain(hold):
+        if job == "dedup":
+            streams.start_dedup_stream(spark, tables, out, hold=hold)
+            return spark.read.schema("id string, offset long").parquet(f"{out}/first_messages")
+        streams.start_clean_stream(spark, tables, out, None, as_of, hold=hold)
+        return spark.read.schema("id string, title string").parquet(f"{out}/clean_articles")
+
+    for k, rows in enumerate(FILES):
+        _messages(spark, rows).write.mode("append").parquet(f"{tables}/news_messages.parquet")
+        found = drain("0 seconds" if k == len(FILES) - 1 else "1 hour")  # the last run waits for nothing more
+        assert k == len(FILES) - 1 or found.count() == 0
+    wanted = {"dedup": {("a", 20), ("b", 8), ("c", 20), ("d", 31)},
+              "clean": {("a", "first"), ("b", "only"), ("c", "first offset"), ("d", "very late but new"), (None, "no id")}}[job]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, wanted))
+
+    # nothing is emitted twice, even if an earlier message comes after all
+    _messages(spark, [("a", 1, 1, "too late"), ("e", 70, 40, "new")]).write.mode("append").parquet(f"{tables}/news_messages.parquet")
+    new = ("e", 40) if job == "dedup" else ("e", "new")
+    assert sorted(map(str, map(tuple, drain("0 seconds").collect()))) == sorted(map(str, {*wanted, new}))
+
+
+def test_index_stream_rewrites_only_the_buckets_of_a_batch(spark):
+    tables, out = _folder(), _folder()
+    path = f"{tables}/news_messages.parquet"
+    _messages(spark, [(f"id{k}", k, k, "old") for k in range(60)]).write.parquet(path)
+    streams.start_index_stream(spark, tables, out, buckets=8)
+    before = streams._index_folders(spark, out)[0]
+    _messages(spark, [("id7", 99, 99, "new"), ("id7", 3, 100, "outdated")]).write.mode("append").parquet(path)
+    streams.start_index_stream(spark, tables, out, buckets=8)
+    after = streams._index_folders(spark, out)[0]
+    assert len(before) == 8 and sum(before[k] != after[k] for k in before) == 1
+    titles = {r.id: r.title for r in streams.current_index(spark, out).collect()}
+    assert titles == {f"id{k}": "new" if k == 7 else "old" for k in range(60)}
+
+
+def test_embed_stream_embeds_each_cleaned_article_once(spark, sf001):
+    out = _folder()
+    got = streams.embed_article_stream(spark, sf001, out=out)
+    clean = spark.read.parquet(f"{out}/clean_articles")
+    valid = clean.dropna(subset=["id", "url", "title", "content", "source", "crawlTime"])
+    assert got.count() == got.select("id").distinct().count() == valid.count() > 0
+    assert got.join(valid.select("id", F.col("content").alias("cleaned")), "id").where("content <> cleaned").count() == 0
+    assert got.where("size(embedding) <> 32 OR embedding_model IS NULL").count() == 0
+
+
 def test_embedding_sync_adds_nothing_twice(spark, sf001):
     out = f"{_folder()}/embedded"
     once = articles.embedding_lake_sync(spark, sf001, out=out).count()
