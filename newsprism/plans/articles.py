@@ -204,12 +204,12 @@ def reader_profile_text(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- embeddings in the lake ------------------------------------------------------------------------
 
-def latest_embeddings(embeddings: DataFrame) -> DataFrame:
-    """Per article, the stored embedding with the greatest time (ties by model); null vectors skipped."""
+def latest_embeddings(embeddings: DataFrame, key: str = "article_id") -> DataFrame:
+    """Per article, the row whose embedding has the greatest time (ties by model); null vectors skipped."""
     rows = (embeddings.filter(F.col("embedding").isNotNull())
             .withColumn("_t", F.try_to_timestamp("embedding_time")))
-    return arts.pick_version(rows, "article_id", ["_t", "embedding_time", "embedding_model"], latest=True,
-                             columns=["embedding", "embedding_model", "embedding_time"])
+    return arts.pick_version(rows, key, ["_t", "embedding_time", "embedding_model"], latest=True,
+                             columns=[c for c in embeddings.columns if c != key])
 
 
 EMBEDDED_COLUMNS = ["id", "url", "title", "description", "content", "source", "category", "publishTime", "crawlTime",
@@ -223,11 +223,14 @@ def embedded_articles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def embedding_lake_sync(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Append embedded articles that the embedded-article table does not hold yet; a second run adds nothing."""
+    """Append embedded articles that the embedded-article table does not hold yet; a second run adds nothing.
+
+    The table keeps what was embedded before; the latest row of each article is returned.
+    """
     out = out or run_folder(spark, "embedded") + "/embedded"
     stored = lake.existing_table(spark, out)
     rows = embedded_articles(spark, tables)
     if stored is not None:
         rows = rows.join(stored.select("id", "embedding_time").distinct(), ["id", "embedding_time"], "left_anti").select(*EMBEDDED_COLUMNS)
     lake.append_table(rows, out)
-    return lake.read_lake(spark, out).select(*EMBEDDED_COLUMNS)
+    return latest_embeddings(lake.read_lake(spark, out), "id").select(*EMBEDDED_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsprism.plans import articles, inputs
 from newsprism.streaming import articles as streams
+from newsprism.streaming import trending as trend_streams
 
 
 def _folder():
@@ -119,7 +120,67 @@ def test_embed_stream_embeds_each_cleaned_article_once(spark, sf001):
     assert got.where("size(embedding) <> 32 OR embedding_model IS NULL").count() == 0
 
 
+def _trend_tables(spark):
+    """Five articles of one topic within four minutes, then one of another topic 25 minutes later."""
+    tables, at = _folder(), [1, 2, 2, 3, 4, 30]
+    rows = [(f"t{k}", minute, k, f"Title {k}") for k, minute in enumerate(at)]
+    value = F.concat(F.lit('{"id":"t'), F.col("offset"), F.lit('","url":"u","title":"Title '), F.col("offset"),
+                     F.lit('","content":"c","crawlTime":'), F.col("offset"), F.lit(',"source":"s'), F.col("offset") % 2, F.lit('"}'))
+    _messages(spark, rows).withColumn("value", value.cast("binary")).write.parquet(f"{tables}/news_messages.parquet")
+    topics = [(f"t{k}", 9 if minute == 30 else 1) for k, minute in enumerate(at)]
+    spark.createDataFrame(topics, "article_id string, cluster_id int").write.parquet(f"{tables}/article_topics.parquet")
+    return tables
+
+
+def test_trends_are_published_before_and_after_their_window_closes(spark):
+    tables, out = _trend_tables(spark), _folder()
+    rows = trend_streams.trending_stream(spark, tables, out=out).collect()
+    # windows that hold at least three articles start from minute -7 to minute 2; each closes ten minutes later
+    begins = sorted(int(r.window_start.timestamp() - 1772409600) // 60 for r in rows)
+    assert begins == list(range(-7, 3))
+    assert {(r.cluster_id, r["rank"], r.source_count) for r in rows} == {(1, 1, 2)}
+    assert {r.article_count for r in rows if r.window_start.minute in (0, 1)} == {5}
+    final = spark.read.parquet(f"{out}/trending_final")
+    assert final.count() == len(rows)
+    # three more articles of the other topic: its windows are still open
+    late = [(f"x{k}", 31 + k, 100 + k, "New") for k in range(3)]
+    late_rows = _messages(spark, late).withColumn("value", F.regexp_replace(F.col("value").cast("string"), '"source": "s"', F.concat(
+        F.lit('"source": "s'), F.col("offset").cast("string"), F.lit('"'))).cast("binary"))
+    late_rows.write.mode("append").parquet(f"{tables}/news_messages.parquet")
+    spark.createDataFrame([(i, 9) for i, *_ in late], "article_id string, cluster_id int").write.mode("append").parquet(f"{tables}/article_topics.parquet")
+    stored = trend_streams.trending_stream(spark, tables, out=out)
+    updates = spark.read.parquet(f"{out}/trending_updates").select(F.col("key").cast("string").alias("key"))
+    assert stored.where("cluster_id = 9").isEmpty() and not updates.where("key = '9'").isEmpty()
+
+
+def test_trends_stored_before_a_fault_are_published_after_it(spark, monkeypatch):
+    tables, out, start = _trend_tables(spark), _folder(), trend_streams.start_final_stream
+
+    def fail(*_, **__):
+        raise RuntimeError("stopped between the writes")
+
+    monkeypatch.setattr(trend_streams, "start_final_stream", fail)
+    with pytest.raises(RuntimeError, match="stopped between the writes"):
+        trend_streams.trending_stream(spark, tables, out=out)
+    monkeypatch.setattr(trend_streams, "start_final_stream", start)
+    assert trend_streams.trending_stream(spark, tables, out=out).count() == spark.read.parquet(f"{out}/trending_final").count() == 10
+
+
 def test_embedding_sync_adds_nothing_twice(spark, sf001):
     out = f"{_folder()}/embedded"
     once = articles.embedding_lake_sync(spark, sf001, out=out).count()
     assert articles.embedding_lake_sync(spark, sf001, out=out).count() == once > 0
+
+
+def test_embedding_sync_returns_the_latest_embedding_of_each_article(spark, sf001):
+    tables, out = _folder(), f"{_folder()}/embedded"
+    for name in ("news_messages", "article_embeddings"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    first = articles.embedding_lake_sync(spark, tables, out=out)
+    chosen, before = first.first()["id"], first.count()
+    again = [(chosen, [0.5] * 32, "newer", "2027-01-01T00:00:00")]
+    spark.createDataFrame(again, "article_id string, embedding array<double>, embedding_model string, embedding_time string").write.mode(
+        "append").parquet(f"{tables}/article_embeddings.parquet")
+    found = articles.embedding_lake_sync(spark, tables, out=out)
+    assert found.count() == found.select("id").distinct().count() == before
+    assert found.where(F.col("id") == chosen).first()["embedding_model"] == "newer"
