@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
@@ -59,3 +61,36 @@ def cluster(features: DataFrame, algorithm: str = "bisecting", k: int = -1, seed
     if algorithm == "kmeans":
         return kmeans_topics(features, k, seed, n=n)
     return bisecting_topics(features, k, seed, n=n)
+
+
+def topic_centres(embedded: DataFrame, least_articles: int = 3) -> DataFrame:
+    """``cluster_id`` and ``centre``, the mean ``embedding`` of each topic with at least ``least_articles`` articles."""
+    entries = embedded.select("cluster_id", F.posexplode("embedding").alias("place", "x"))
+    means = entries.groupBy("cluster_id", "place").agg(F.avg("x").alias("x"), F.count("*").alias("n")).where(F.col("n") >= least_articles)
+    centres = means.groupBy("cluster_id").agg(F.array_sort(F.collect_list(F.struct("place", "x"))).alias("entries"))
+    return centres.select("cluster_id", F.transform("entries", lambda e: e["x"]).alias("centre"))
+
+
+def assign_to_centres(articles: DataFrame, centres: DataFrame, farthest: float = 0.5) -> DataFrame:
+    """Add the nearest topic's ``cluster_id`` and cosine ``distance`` to articles with a non-zero ``embedding``.
+
+    Distances are rounded to 9 decimals, ties go to the smaller topic id, and
+    beyond ``farthest`` the topic is null. Without centres both are null. The
+    driver holds the centres, of which there are as many as a clustering run
+    makes topics, whatever the number of articles.
+    """
+    rows = sorted(centres.where(F.exists("centre", lambda x: x != 0)).collect(), key=lambda r: r["cluster_id"])
+    ids = np.array([r["cluster_id"] for r in rows])
+    unit = np.array([np.array(r["centre"]) / np.linalg.norm(r["centre"]) for r in rows])
+
+    @F.pandas_udf("cluster_id int, distance double")
+    def nearest(vectors: pd.Series) -> pd.DataFrame:
+        if vectors.empty or not len(ids):
+            return pd.DataFrame({"cluster_id": pd.Series([None] * len(vectors), dtype="Int32"), "distance": pd.Series([None] * len(vectors), dtype=float)})
+        own = np.vstack(vectors.to_numpy())
+        distance = np.round(1 - own @ unit.T / np.linalg.norm(own, axis=1, keepdims=True), 9)
+        best = distance.argmin(axis=1)
+        least = distance[np.arange(len(own)), best]
+        return pd.DataFrame({"cluster_id": pd.Series(ids[best], dtype="Int32").where(least <= farthest), "distance": least})
+
+    return articles.withColumn("_nearest", nearest("embedding")).select("*", "_nearest.*").drop("_nearest")

@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.operators import clustering, topics
+from newsprism.operators import clustering, topics, vectors
 from newsprism.plans import inputs
 from newsprism.plans.articles import RECENT_AS_OF_MS, embedded_articles, filter_by_length
 from newsprism.session import run_folder
@@ -45,6 +45,22 @@ def articles_by_cluster(spark: SparkSession, tables: str, limit: int = 10) -> Da
                                       inputs.topics(spark, tables), limit)
 
 
+def assign_new_articles(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Embedded articles without a topic, each with the nearest topic of the last clustering run.
+
+    Those that are near enough are appended to the table of clustered articles.
+    """
+    out = out or run_folder(spark, "assigned_topics")
+    embedded = embedded_articles(spark, tables).where(vectors.non_zero("embedding"))
+    known = inputs.topics(spark, tables).select(F.col("article_id").alias("id"), "cluster_id")
+    placed = lake.overwrite_table(embedded.join(known, "id", "left"), f"{out}/embedded_articles")
+    centres = lake.overwrite_table(clustering.topic_centres(placed.where("cluster_id IS NOT NULL")), f"{out}/topic_centres")
+    new = clustering.assign_to_centres(placed.where("cluster_id IS NULL").drop("cluster_id"), centres)
+    new = lake.overwrite_table(new, f"{out}/new_articles")
+    lake.append_table(new.where("cluster_id IS NOT NULL").drop("distance", *FEATURE_COLUMNS), f"{out}/clustered_articles")
+    return new.select("id", "cluster_id", "distance")
+
+
 # -- clustering runs ---------------------------------------------------------------------------------
 
 def recent_embedded(spark: SparkSession, tables: str, as_of_ms: int = RECENT_AS_OF_MS, hours: int = 24) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import tempfile
 
 import numpy as np
 import pytest
@@ -120,8 +121,9 @@ def test_ivf_recall(spark):
     item_df = spark.createDataFrame([(f"a{i:04d}", [float(x) for x in v]) for i, v in enumerate(items)], "id string, embedding array<double>")
     q_df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(queries)], "query_id long, vector array<double>")
     exact = vectors.exact_top_k(q_df, item_df, 20).collect()
-    assigned, cents = vectors.ivf_index(item_df)
-    approx = vectors.ivf_top_k(q_df, assigned, cents, 20).collect()
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assigned, cents = vectors.ivf_index(item_df, f"{folder}/index", q_df, 20)
+    approx = vectors.ivf_top_k(q_df, assigned, cents, 20, f"{folder}/search").collect()
     truth, found = {}, {}
     for r in exact:
         truth.setdefault(r.query_id, set()).add(r.id)
@@ -141,3 +143,26 @@ def test_approximate_search_finds_the_exact_first_page(spark, data_root, scale):
     joined = exact.join(found.withColumn("found", F.lit(1)), ["query_id", "id"], "left")
     recall = joined.groupBy("query_id").agg(F.avg(F.coalesce("found", F.lit(0))).alias("r")).agg(F.avg("r")).first()[0]
     assert recall >= 0.95
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approximate_search_scores_a_small_share(spark, data_root, scale):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    requests = searches.requests(spark, f"{data_root}/{scale}", "semantic").filter("query_vector IS NOT NULL").select(
+        "query_id", F.col("query_vector").alias("vector"), search.clamp_limit().alias("k")).filter("k >= 1")
+    items = articles.embedded_articles(spark, f"{data_root}/{scale}").select("id", "embedding")
+    assigned, cells = vectors.ivf_index(items, f"{folder}/index", requests, F.col("k"))
+    q, _, last = vectors._first_look(requests, assigned, cells, F.col("k"), 4, f"{folder}/look")
+    rows = q.join(last, "key", "left").select(F.array_union("cells", vectors.cells_within(cells)("vec", "least")).alias("cells")).collect()
+    share = np.mean([cells.sizes[r.cells].sum() for r in rows]) / cells.sizes.sum()
+    assert assigned.count() == cells.sizes.sum() and share < 0.45
+
+
+def test_items_in_one_crowded_cell_are_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "ITEM_BLOCK_ROWS", 30)
+    items = spark.createDataFrame([(f"i{k:03d}", [1.0, k / 1000]) for k in range(200)], "id string, embedding array<double>")
+    asked = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, vector array<double>")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assigned, cells = vectors.ivf_index(items, f"{folder}/index", asked, 150, cells=2)
+    found = vectors.ivf_top_k(asked, assigned, cells, 150, f"{folder}/search")
+    assert [r.id for r in found.orderBy("rank").collect()] == [f"i{k:03d}" for k in range(150)]
