@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsprism.functions.hashing import simhash_of
-from newsprism.operators import search, similarity, vectors
+from newsprism.operators import neighbours, search, similarity, vectors
 from newsprism.plans import articles, inputs
 from newsprism.plans import search as searches
 
@@ -166,3 +166,43 @@ def test_items_in_one_crowded_cell_are_all_compared(spark, monkeypatch):
     assigned, cells = vectors.ivf_index(items, f"{folder}/index", asked, 150, cells=2)
     found = vectors.ivf_top_k(asked, assigned, cells, 150, f"{folder}/search")
     assert [r.id for r in found.orderBy("rank").collect()] == [f"i{k:03d}" for k in range(150)]
+
+
+@pytest.mark.parametrize("block_rows", [neighbours.BLOCK_ROWS, 50])
+@pytest.mark.parametrize("exclude_self", [True, False])
+def test_coded_search_equals_exact_search(spark, block_rows, exclude_self):
+    rng = np.random.default_rng(11)
+    rows = np.round(rng.normal(size=(160, 6)), 2)
+    rows[40:100] = rows[0]  # a vector that a third of the items share
+    rows[100:110] = rows[1] + 1e-7 * rng.normal(size=(10, 6))  # nearer to each other than codes can tell
+    rows[110] = 0
+    df = spark.createDataFrame([(f"i{k:03d}", v.tolist()) for k, v in enumerate(rows)] + [("none", None)], "id string, embedding array<double>").repartition(4)
+    asked = df.select(F.col("id").alias("query_id"), F.col("embedding").alias("vector"), (F.length("id") + F.crc32("id") % 5).alias("k"))
+    found = neighbours.coded_top_k(asked, df, F.col("k"), exclude_self, block_rows)
+    got = {(r.query_id, r["rank"]): (r.id, round(r.score, 9)) for r in found.collect()}
+    wanted = {}
+    keep = [k for k in range(160) if k != 110]
+    unit = rows[keep] / np.linalg.norm(rows[keep], axis=1, keepdims=True)
+    k_of = {r.query_id: r.k for r in asked.collect()}
+    for a, i in enumerate(keep):
+        scores = np.round(unit @ unit[a], 15)
+        order = [b for b in np.lexsort((keep, -scores)) if b != a or not exclude_self][: k_of[f"i{i:03d}"]]
+        wanted |= {(f"i{i:03d}", rank + 1): round(float(scores[b]), 9) for rank, b in enumerate(order)}
+    assert {key: score for key, (_, score) in got.items()} == pytest.approx(wanted, abs=2e-9)
+    assert [got["i050", rank][0] for rank in (1, 2, 3)] == (["i000", "i040", "i041"])
+    assert not exclude_self or all(query != i for (query, _), (i, _) in got.items())
+
+
+def test_codes_keep_their_error_bound_and_are_short():
+    rows = np.random.default_rng(12).normal(size=(500, 32))
+    codes, step, error = neighbours.encode_vectors(rows)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    assert (np.linalg.norm(unit - codes * step[:, None], axis=1) <= error).all() and error.max() < 0.02
+    assert codes.nbytes * 8 == rows.nbytes
+
+
+def test_similar_articles_equal_exact_search(spark, sf001):
+    items = articles.embedded_articles(spark, sf001).select("id", "embedding")
+    exact = vectors.exact_top_k(items.select(F.col("id").alias("query_id"), F.col("embedding").alias("vector")), items, 5, exclude_self=True)
+    found = {(r.id, r["rank"]): r.similarity for r in searches.find_similar_articles(spark, sf001).collect()}
+    assert found == pytest.approx({(r.query_id, r["rank"]): r.score for r in exact.collect()}, abs=1e-12) and found
