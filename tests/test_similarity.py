@@ -87,6 +87,28 @@ def test_fuzzy_expansion_is_lossless(spark):
     assert got == expected
 
 
+def test_fuzzy_expansion_equals_brute_force_on_random_terms(spark):
+    draw = np.random.default_rng(8)
+    long = "".join(draw.choice(list("abc"), 5000))
+    terms = sorted({"".join(draw.choice(list("ab\u0111"), n)) for n in np.repeat(range(1, 11), 25)} | {long, long[1:], "x" + long[:-1], long[:2000] + long[2003:]})
+    vocab = spark.createDataFrame([("content", t) for t in terms], "field string, term string")
+    asked = terms[::3] + [long]
+    got = {(r.q_term, r.term): r.edits for r in search.expand_terms(
+        spark.createDataFrame([(t,) for t in asked], "q_term string"), vocab, max_expansions=10_000).collect()}
+    expected = {}
+    for q in asked:
+        k = 0 if len(q) <= 2 else 1 if len(q) <= 5 else 2
+        for t in terms:
+            if abs(len(q) - len(t)) <= k and len(q) < 100:
+                d = levenshtein(q, t)
+                if d <= k:
+                    expected[q, t] = d
+    expected |= {(long, long): 0, (long, long[1:]): 1, (long, "x" + long[:-1]): 2}
+    assert {pair: d for pair, d in got.items() if len(pair[0]) < 100 or pair[0] == long} == expected
+    keys = search.vocabulary_segments(vocab).groupBy("term").count()
+    assert keys.where(F.col("count") > 6).isEmpty()
+
+
 def _random_vectors(rng, n, dim=8):
     m = rng.normal(size=(n, dim))
     return m / np.linalg.norm(m, axis=1, keepdims=True)
