@@ -1,9 +1,9 @@
 """Trend scoring over sliding windows of topic articles.
 
-Input rows are articles carrying ``cluster_id`` and an event time. Windows are
-Spark's sliding ``window()``; aggregation is partial on the map side, then one
-shuffle on ``(window, cluster_id)``. Per-window ranking filters directly on
-``row_number`` so Spark plans a ``WindowGroupLimit`` before the sort.
+Input rows are articles carrying ``cluster_id`` and an event time. They are
+summed up per topic and minute, and the sums are combined into sliding
+windows. Per-window ranking filters directly on ``row_number``, so Spark plans
+a ``WindowGroupLimit`` before the sort.
 """
 
 from __future__ import annotations
@@ -19,30 +19,27 @@ def with_event_time(df: DataFrame, source: str = "crawlTime") -> DataFrame:
     return df.withColumn("event_time", F.col(source).cast("timestamp"))
 
 
-def _first_by_crawl(col: str) -> Column:
-    return F.min_by(F.col(col), F.struct(F.col("crawlTime"), F.col("id")))
-
-
 def window_topic_stats(df: DataFrame, size: str = "10 minutes", slide: str = "1 minute",
                        with_lists: bool = True) -> DataFrame:
     """Per sliding window and topic: article and distinct-source counts, lists and firsts.
 
-    ``category``, ``image_url`` and ``title`` come from the article with the
-    lowest ``(crawlTime, id)``. Set ``with_lists=False`` to skip the title and
-    source arrays when only counts are needed. Distinct sources are counted
-    from a collected set so the whole aggregate stays one partial/final pair
-    around a single exchange (``count_distinct`` would add a second one).
+    ``size`` must be a multiple of ``slide``. Articles are first summed up per
+    topic and ``slide``, and only these sums are copied to all windows that
+    cover them. ``category``, ``image_url`` and ``title`` come from the article
+    with the lowest ``(crawlTime, id)``. Set ``with_lists=False`` to skip the
+    title and source arrays when only counts are needed.
     """
-    aggs = [F.count(F.lit(1)).alias("article_count"),
-            F.size(F.collect_set("source")).cast("bigint").alias("source_count"),
-            F.min("publishTime").alias("earliest_publish"),
-            F.max("publishTime").alias("latest_publish"),
-            F.min_by(F.struct(F.col("category"), F.col("imageUrl"), F.col("title")),
-                     F.struct(F.col("crawlTime"), F.col("id"))).alias("_first")]
-    if with_lists:
-        aggs += [F.array_sort(F.collect_list("title")).alias("titles"),
-                 F.array_sort(F.collect_set("source")).alias("sources")]
-    grouped = df.groupBy(F.window("event_time", size, slide).alias("window"), "cluster_id").agg(*aggs)
+    titles = [F.collect_list("title").alias("titles")] if with_lists else []
+    steps = df.groupBy(F.window("event_time", slide).alias("step"), "cluster_id").agg(
+        F.count(F.lit(1)).alias("article_count"), F.collect_set("source").alias("sources"),
+        F.min("publishTime").alias("earliest_publish"), F.max("publishTime").alias("latest_publish"),
+        F.min(F.struct("crawlTime", "id", "category", "imageUrl", "title")).alias("_first"), *titles)
+    merged = [F.array_sort(F.flatten(F.collect_list("titles"))).alias("titles")] if with_lists else []
+    grouped = steps.withColumn("begins", F.col("step.start")).groupBy(F.window("begins", size, slide).alias("window"), "cluster_id").agg(
+        F.sum("article_count").alias("article_count"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("sources")))).alias("sources"),
+        F.min("earliest_publish").alias("earliest_publish"), F.max("latest_publish").alias("latest_publish"),
+        F.min("_first").alias("_first"), *merged).withColumn("source_count", F.size("sources").cast("bigint"))
     cols = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
             "cluster_id", "article_count", "source_count"]
     if with_lists:
