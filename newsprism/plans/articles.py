@@ -234,3 +234,25 @@ def embedding_lake_sync(spark: SparkSession, tables: str, out: str | None = None
         rows = rows.join(stored.select("id", "embedding_time").distinct(), ["id", "embedding_time"], "left_anti").select(*EMBEDDED_COLUMNS)
     lake.append_table(rows, out)
     return latest_embeddings(lake.read_lake(spark, out), "id").select(*EMBEDDED_COLUMNS)
+
+
+# -- monitoring ------------------------------------------------------------------------------------
+
+def ingest_loss_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per site and UTC day: messages that arrived, and what was lost on the way to a clustered article.
+
+    Messages are counted on the day of their timestamp; unparseable ones have
+    no site. An article counts once, where its first parsed message does, and
+    for each later stage whether that stage has it.
+    """
+    tagged = arts.validate_articles(inputs.decoded_messages(spark, tables)).withColumn("day", F.to_date("timestamp"))
+    messages = tagged.select("source", "day", F.lit(1).alias("messages"), (F.col("reason") == "unparseable").alias("unparseable"),
+                             (F.col("reason") != "unparseable").alias("incomplete"))
+    first = arts.pick_version(tagged.where("parse_ok AND id IS NOT NULL"), "id", arts.DELIVERY_ORDER, columns=["source", "day", "content"])
+    embedded = read_table(spark, tables, "article_embeddings").where("embedding IS NOT NULL").select(F.col("article_id").alias("id"), F.lit(True).alias("embedded"))
+    clustered = inputs.topics(spark, tables).select(F.col("article_id").alias("id"), F.lit(True).alias("clustered"))
+    known = first.join(embedded.distinct(), "id", "left").join(clustered.distinct(), "id", "left").select(
+        "source", "day", F.lit(1).alias("articles"), F.length(text.clean_text("content")).between(100, 50000).alias("clean"), "embedded", "clustered")
+    counts = ["messages", "unparseable", "incomplete", "articles", "clean", "embedded", "clustered"]
+    both = messages.unionByName(known, allowMissingColumns=True)
+    return both.groupBy("source", "day").agg(*[F.sum(F.coalesce(F.col(c).cast("long"), F.lit(0))).alias(c) for c in counts])

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.operators import serving, spikes, topics, trends
+from newsprism.operators.articles import DELIVERY_ORDER, pick_version
 from newsprism.plans import inputs
 from newsprism.session import run_folder
 from newsprism.sources import lake
-from newsprism.sources.messages import encode_messages
+from newsprism.sources.messages import ARTICLE_COLUMNS, encode_messages
 
 # Instant for recency factors: the end of the crawl week (epoch ms).
 AS_OF_MS = 1773014400000  # 2026-03-09 00:00 UTC
@@ -179,3 +180,29 @@ def update_trending_scores(spark: SparkSession, tables: str) -> DataFrame:
     result = serving.update_trending_scores(inputs.index_articles(spark, tables, columns=["crawlTime"]), inputs.topics(spark, tables),
                                             served_rows(spark, tables))
     return result.select("id", "crawlTime", "trending_score")
+
+
+def refresh_front_page(spark: SparkSession, tables: str, leading: int = 20, limit: int = 10, out: str | None = None) -> DataFrame:
+    """The whole refresh, from raw messages to the leading topics with their newest articles.
+
+    Messages are cleaned, articles without a topic get the nearest one, and
+    topics are scored, labelled and listed. Each step stores its table: the
+    clean articles, the clustered articles, the trend rows and the front page.
+    """
+    from newsprism.plans.topics import assign_new_articles
+    from newsprism.streaming.articles import clean_transform
+    out = out or run_folder(spark, "front_page")
+    clean = pick_version(clean_transform(inputs.decoded_messages(spark, tables)), "id", DELIVERY_ORDER, columns=[c for c in ARTICLE_COLUMNS if c != "id"])
+    clean = lake.overwrite_table(clean, f"{out}/clean_articles")
+    assigned = inputs.topics(spark, tables).select(F.col("article_id").alias("id"), "cluster_id").unionByName(
+        assign_new_articles(spark, tables, out=f"{out}/assigned").where("cluster_id IS NOT NULL").select("id", "cluster_id"))
+    usable = clean.dropna(subset=["id", "url", "title", "source", "crawlTime"])
+    clustered = lake.overwrite_table(usable.join(assigned, "id"), f"{out}/clustered_articles")
+
+    rows = lake.overwrite_table(trend_rows(spark, tables, clustered), f"{out}/trending")
+    served = serving.served_trends(rows, topic_labels(spark, tables, clustered), spikes.zscore_spikes(rows))
+    newest = topics.articles_by_cluster(clustered.drop("cluster_id"), clustered.select(F.col("id").alias("article_id"), "cluster_id"), limit)
+    order = [F.col("trending_score").desc(), F.col("cluster_id")]
+    front = trends.top_rows(serving.topic_details(served, newest), leading, order, "front_rank")
+    front = front.select(F.col("front_rank").cast("int"), "cluster_id", "trending_score", "title", "generated_label", "articles")
+    return lake.overwrite_table(front, f"{out}/front_page")
