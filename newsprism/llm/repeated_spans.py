@@ -213,6 +213,7 @@ def repeated_strings(documents: DataFrame) -> DataFrame:
     samples = documents.mapInArrow(_samples, _SAMPLE)
     # settled runs need no comparison: they are dealt out evenly
     samples = samples.withColumn("part", F.when(F.col("settled"), F.xxhash64("id", "version", "start")))
+    samples = samples.repartition("core", "part")  # serves both windows below, which would else shuffle one after the other
     same, order = Window.partitionBy("core", "part"), (F.col("id"), F.col("version"), F.col("start"))
     place = F.struct(*order)
     ranked = (samples.withColumn("again", F.lag(place).over(Window.partitionBy("core", "part", "run").orderBy(*order)))
