@@ -1,7 +1,7 @@
 """Structured Streaming versions of the ingest and trend jobs.
 
-Every job reads the message stream, applies the same transforms as its batch
-counterpart, and writes through a checkpoint. ``foreachBatch`` sinks are made
-idempotent against replayed batches (they skip ids or batches already
-committed), so a restart from the checkpoint never adds a row twice.
+Every job reads a message stream or the table of the job before it, applies
+the same transforms as its batch counterpart, and writes through a checkpoint
+of its own. File sinks log the batches they hold, and the jobs that write
+tables by batch skip those already committed, so a restart adds no row twice.
 """
