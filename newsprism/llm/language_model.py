@@ -1,205 +1,178 @@
-"""Scoring texts by a language model of all training words and their spellings.
-
-A text is a sequence of lower-cased words and an end. Each training word gives up
-a fixed part of its count; what all give up is shared out again by how likely the
-spellings are. Words that training has not seen are one class, as probable as
-words seen once were together. The vocabulary stays spread over the cluster:
-texts send their word hashes to the shard that holds the word, and get sums
-back. Only the spelling model, which grows with the variety of short byte
-sequences and not with the corpus, goes to every executor.
-
-Null and empty texts consist of an end. Rows that repeat an id, or have none,
-are scored as one text.
+"""Scoring texts by a word trigram model of all training texts.
+
+A text is a sequence of lower-cased words and an end; what precedes its first
+word is an end too. A word's probability mixes its share after the two words
+before it, after one, and overall. Every word that training has not seen has the
+same probability: what known words give up, divided by an estimate of how many
+unseen words there are.
+
+Texts are dealt into blocks, and n-grams into shards by their context. Each block
+asks the shards for its different n-grams, once each, so a phrase that fills a
+corpus weighs no more than one entry a block. A shard sums up what all
+blocks' training texts hold, builds its part of the trie and answers.
+
+Null and empty texts consist of an end. Every row gets its own result, also
+where ids are missing or repeated. ``documents`` is read more than once and should be a stored table.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsprism.llm import spelling_trie
+from newsprism.llm.ngram_trie import Trie, restore
 from newsprism.llm.storage import stored
-from newsprism.llm.words import find_words, text_blocks, word_hashes
+from newsprism.llm.words import Block, find_words, pair, text_blocks, word_hashes
 
 #: The hash that stands for the end of a text.
 END = np.uint64(0x656E64)
-WORDS_IN_SHARD = 4_000_000
-#: What each training word gives up of its count.
-GIVEN_UP = 0.5
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Different words of each batch, with their number in training texts."""
-    for batch in batches:
-        training = np.asarray(batch.column("training").cast(pa.int64()))
-        spellings, hashes, counts, known = [], [], [], np.zeros(0, np.uint64)
-        for block in text_blocks(batch.column("text")):
-            words = find_words(block)
-            found = word_hashes(words)
-            learned = np.repeat(training[block.first: block.first + len(block.offsets) - 1], words.per_document)
-            unique, first, place = np.unique(found, return_index=True, return_inverse=True)
-            hashes.append(unique)
-            counts.append(np.bincount(place, learned, len(unique)).astype(np.int64))
-            new = np.flatnonzero(~np.isin(unique, known, kind="sort"))
-            data = block.data.tobytes().translate(_LOWER)
-            spellings += [(int(h), data[a:b]) for h, a, b in zip(unique[new], words.starts[first[new]], words.ends[first[new]], strict=True)]
-            known = np.union1d(known, unique[new])
-        if spellings:
-            unique, place = np.unique(np.concatenate(hashes), return_inverse=True)
-            total = np.bincount(place, np.concatenate(counts), len(unique)).astype(np.int64)
-            spellings.sort()
-            yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), pa.array([s for _, s in spellings], pa.binary()), pa.array(total)],
-                                             ["hash", "word", "count"])
-
-
-def _spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of all words, each with an end byte, and their offsets."""
-    joined = b"\n".join(words.to_pylist()) + b"\n"
-    data = np.frombuffer(joined, np.uint8)
-    return data, np.r_[0, np.flatnonzero(data == spelling_trie.END) + 1]
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not len(batch):
-            continue
-        data, offsets = _spell(batch.column("word"))
-        left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-        gram = np.zeros(len(data), np.uint64)
-        for k in range(spelling_trie.ORDER):
-            gram = (gram[: len(data) - k] << np.uint64(8)) | data[k:]
-            found, counts = np.unique(gram[left[: len(gram)] > k], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), k + 1, np.int32)), pa.array(found.view(np.int64)), pa.array(counts)],
-                                             ["length", "gram", "count"])
-
-
-def fit_spelling(vocabulary: DataFrame) -> list[tuple[str, int, int]]:
-    """Fit the spelling model on all different training words, and send its file to all executors.
-
-    Returns where each array lies in the file, after the file's name.
-    """
-    grams = (vocabulary.where("count > 0").select("word").mapInArrow(_count_grams, "length int, gram bigint, count bigint")
-             .groupBy("length", "gram").agg(F.sum("count").alias("count")).toArrow())
-    length, gram, count = (np.asarray(grams.column(c)) for c in ("length", "gram", "count"))
-    by_length = []
-    for k in range(1, spelling_trie.ORDER + 1):
-        own = np.flatnonzero(length == k)
-        own = own[np.argsort(gram[own])]
-        by_length.append((gram[own].astype(np.uint64), count[own]))
-    name = f"spelling-{uuid.uuid4().hex}"
-    path, places, at = os.path.join(tempfile.mkdtemp(prefix="spelling-"), name), [], 0
-    with open(path, "wb") as file:
-        for array in spelling_trie.build(*map(list, zip(*by_length, strict=True))) if len(gram) else []:
-            file.write(array.tobytes() + bytes(-array.nbytes % 8))
-            places.append((array.dtype.str, at, len(array)))
-            at += array.nbytes + -array.nbytes % 8
-    vocabulary.sparkSession.sparkContext.addFile(path)
-    return [(name, 0, 0), *places]
-
-
-def open_spelling(places: list[tuple[str, int, int]]) -> spelling_trie.Trie | None:
-    if len(places) == 1:
-        return None
-    path = SparkFiles.get(places[0][0])
-    return spelling_trie.Trie([np.memmap(path, np.dtype(kind), "r", at, (n,)) for kind, at, n in places[1:]])
-
-
-def _score_spellings(places, shards: int):
-    """Per word: its shard, count and the probability of its spelling."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = open_spelling(places)
-        for batch in batches:
-            if not len(batch):
-                continue
-            hashes = np.asarray(batch.column("hash"))
-            spelled = 10 ** trie.log10(*_spell(batch.column("word"))) if trie else np.zeros(len(batch))
-            yield pa.RecordBatch.from_arrays([pa.array((hashes.view(np.uint64) % np.uint64(shards)).astype(np.int64)), pa.array(hashes),
-                                              batch.column("count"), pa.array(spelled)], ["shard", "hash", "count", "spelled"])
+BLOCK_BYTES = 4 << 20
+SHARD_BYTES = 40 << 20
+#: How many sightings of a word the overall shares weigh, against those of its actual successors.
+PRIOR = 1000.0
+
+
+class Grams(NamedTuple):
+    """Different n-grams of some texts, and which of them each token ends."""
+
+    nodes: np.ndarray       # hashes of the words, then of the pairs
+    n_words: int
+    words: np.ndarray       # of each triple: fingerprint of the last word
+    contexts: np.ndarray    # of each triple: its first two words, as a node
+    word: np.ndarray        # of each token: the node of the word itself,
+    before: np.ndarray      # of the word before it,
+    pair: np.ndarray        # and of both
+    triple: np.ndarray      # of each token but the first of its text, in order
+    later: np.ndarray       # which tokens those are
+    first: np.ndarray       # the first token of each text
+
+
+def find_grams(texts: pa.Array) -> Grams:
+    hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for block in text_blocks(texts):
+        found = find_words(Block(*block))
+        hashes.append(word_hashes(found))
+        sizes.append(found.per_document)
+    hashes, tokens = np.concatenate(hashes), np.concatenate(sizes) + 1
+    first = np.cumsum(tokens) - tokens
+    sequence = np.full(int(tokens.sum()), END)
+    is_word = np.ones(len(sequence), bool)
+    is_word[first + tokens - 1] = False
+    sequence[is_word] = hashes
+    known, word = np.unique(sequence, return_inverse=True)
+    before = np.r_[0, word[:-1]]
+    before[first] = np.searchsorted(known, END)
+    pairs, both = np.unique(before * len(known) + word, return_inverse=True)
+    later = np.ones(len(sequence), bool)
+    later[first] = False
+    later = np.flatnonzero(later)
+    triples, triple = np.unique(both[later - 1] * len(known) + word[later], return_inverse=True)
+    nodes = np.r_[known, pair(known[pairs // len(known)], known[pairs % len(known)])]
+    return Grams(nodes, len(known), (known[triples % len(known)] >> np.uint64(32)).astype(np.uint32), triples // len(known) + len(known),
+                 word, before, both + len(known), triple, later, first)
+
+
+def _by_shard(grams: Grams, shards: int):
+    """For each shard that is needed: its number, nodes and triples."""
+    shard = (grams.nodes % np.uint64(shards)).astype(np.int64)
+    nodes, triples = np.argsort(shard, kind="stable"), np.argsort(shard[grams.contexts], kind="stable")
+    node_ends, triple_ends = (np.cumsum(np.bincount(x, minlength=shards)) for x in (shard, shard[grams.contexts]))
+    for s in np.unique(shard):
+        yield int(s), nodes[node_ends[s - 1] if s else 0: node_ends[s]], triples[triple_ends[s - 1] if s else 0: triple_ends[s]]
+
+
+ASKED = "shard int, block int, n_words int, nodes binary, counts binary, successors binary, words binary, times binary"
+
+
+def _ask(shards: int):
+    def run(texts: pa.Table) -> pa.Table:
+        grams = find_grams(texts.column("text").combine_chunks())
+        tokens = np.diff(np.r_[grams.first, len(grams.word)])
+        learned = np.repeat(np.asarray(texts.column("training").cast(pa.int64())), tokens)
+        counts = np.bincount(np.r_[grams.word, grams.pair], np.r_[learned, learned], len(grams.nodes)).astype(np.int64)
+        times = np.bincount(grams.triple, learned[grams.later], len(grams.words)).astype(np.int32)
+        successors = np.bincount(grams.contexts, minlength=len(grams.nodes)).astype(np.int32)
+        rows = [(s, int(np.searchsorted(n, grams.n_words)), grams.nodes[n].tobytes(), counts[n].tobytes(), successors[n].tobytes(), grams.words[t].tobytes(), times[t].tobytes())
+                for s, n, t in _by_shard(grams, shards)]
+        shard, n_words, *parts = zip(*rows, strict=True)
+        return pa.table([pa.array(shard, pa.int32()), pa.array([texts.column("block")[0].as_py()] * len(rows), pa.int32()),
+                         pa.array(n_words, pa.int32()), *(pa.array(p, pa.binary()) for p in parts)], ["shard", "block", "n_words", "nodes", "counts", "successors", "words", "times"])
     return run
 
 
+ANSWERED = "shard int, block int, counts binary, left_over binary, shares binary, tokens bigint, distinct bigint, once bigint, twice bigint"
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all rows, and where each row ends."""
+    rows = [np.frombuffer(x.as_buffer(), kind) for x in column]
+    return np.concatenate(rows), np.cumsum([len(x) for x in rows])
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """What the shard knows of every block's n-grams; the first row also holds the totals of its words."""
+    (nodes, node_ends), (words, word_ends) = _joined(asked.column("nodes"), np.uint64), _joined(asked.column("words"), np.uint32)
+    counts, successors, times = (_joined(asked.column(c), k)[0] for c, k in (("counts", np.int64), ("successors", np.int32), ("times", np.int32)))
+    seen = counts > 0
+    contexts, place = np.unique(nodes[seen], return_inverse=True)
+    total = np.bincount(place, counts[seen], len(contexts)).astype(np.int64)
+    learned = times > 0
+    where = np.full(len(nodes), -1)
+    where[seen] = place
+    codes, same = np.unique((np.repeat(where, successors)[learned].astype(np.uint64) << np.uint64(32)) | words[learned], return_inverse=True)
+    trie = Trie(contexts, total, (codes >> np.uint64(32)).astype(np.int64), codes.astype(np.uint32), np.bincount(same, times[learned], len(codes)))
+    place, count, left_over = trie.find(nodes)
+    shares = trie.successors(np.repeat(place, successors), words)
+    single = np.arange(len(nodes)) - np.repeat(np.r_[0, node_ends[:-1]], np.diff(node_ends, prepend=0)) < np.repeat(
+        np.asarray(asked.column("n_words")), np.diff(node_ends, prepend=0))
+    words_seen = total[np.unique(place[single & (place >= 0)])]
+    none = [0] * (len(asked) - 1)
+    return pa.table([asked.column("shard"), asked.column("block"),
+                     *(pa.array([x.tobytes() for x in np.split(array, ends[:-1])], pa.binary())
+                       for array, ends in ((count, node_ends), (left_over, node_ends), (shares, word_ends))),
+                     *(pa.array([int(x), *none], pa.int64()) for x in (words_seen.sum(), len(words_seen), (words_seen == 1).sum(), (words_seen == 2).sum()))],
+                    ["shard", "block", "counts", "left_over", "shares", "tokens", "distinct", "once", "twice"])
+
+
 class Totals(NamedTuple):
-    """Training tokens, different ones among them, those seen once, and the sum of known words' spelling probabilities."""
+    """Training tokens, different ones among them, and those seen once and twice."""
 
     tokens: int
     distinct: int
     once: int
-    spelled: float
-
-
-def token_scores(count: np.ndarray, spelled: np.ndarray, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
-    """Logarithms of the tokens' probabilities: by smoothed counts alone, and by the model.
-
-    The model's probabilities of all known tokens and of the class of unknown ones add up to 1.
-    """
-    base = np.log10((count + 0.1) / (totals.tokens + 0.1 * (totals.distinct + 1)))
-    unknown = (totals.once + 0.5) / (totals.tokens + 1)
-    shared = GIVEN_UP * totals.distinct * spelled / (totals.spelled or 1)
-    known = (1 - unknown) * (count - GIVEN_UP + shared) / max(totals.tokens, 1)
-    return base, np.log10(np.where(count > 0, np.maximum(known, 1e-300), unknown))
-
-
-def _send_words(shards: int):
-    """Each block's words by shard: documents, words of each, word hashes and their numbers."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column("text"), 4 << 20):
-                words = find_words(block)
-                n = len(words.per_document)
-                hashes = np.r_[word_hashes(words), np.full(n, END)]
-                owner = np.r_[np.repeat(np.arange(n), words.per_document), np.arange(n)]
-                order = np.lexsort((hashes, owner, hashes % np.uint64(shards)))
-                hashes, owner = hashes[order], owner[order]
-                first = np.flatnonzero(np.r_[True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])])
-                times = np.diff(np.r_[first, len(hashes)])
-                hashes, owner = hashes[first], owner[first]
-                shard = (hashes % np.uint64(shards)).astype(np.int64)
-                edges = np.r_[np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]]), len(shard)]
-                ids = batch.column("id").slice(block.first, n)
-                rows = {"shard": shard[edges[:-1]], "ids": [], "sizes": [], "words": [], "times": []}
-                for a, b in zip(edges[:-1], edges[1:], strict=True):
-                    some, sizes = np.unique(owner[a:b], return_counts=True)
-                    rows["ids"].append(ids.take(pa.array(some)))
-                    rows["sizes"].append(sizes.astype(np.int32).tobytes())
-                    rows["words"].append(hashes[a:b].tobytes())
-                    rows["times"].append(times[a:b].astype(np.int32).tobytes())
-                where = np.r_[0, np.cumsum([len(x) for x in rows["ids"]])].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(rows["shard"]), pa.ListArray.from_arrays(pa.array(where), pa.concat_arrays(rows["ids"])),
-                    *(pa.array(rows[c], pa.binary()) for c in ("sizes", "words", "times"))], list(rows))
-    return run
-
-
-def _sum_scores(totals: Totals, ends: int):
-    """The shard's part of every text's score."""
-    def run(vocabulary: pa.Table, texts: pa.Table) -> pa.Table:
-        hashes = np.asarray(vocabulary.column("hash")).view(np.uint64)
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        count = np.r_[np.asarray(vocabulary.column("count"))[order], ends]
-        base, score = token_scores(count, np.r_[np.asarray(vocabulary.column("spelled"))[order], 0], totals)
-        out = []
-        for row in range(len(texts)):
-            sizes, times = (np.frombuffer(texts.column(c)[row].as_py(), np.int32) for c in ("sizes", "times"))
-            words = np.frombuffer(texts.column("words")[row].as_py(), np.uint64)
-            place = np.where(words == END, len(hashes), np.searchsorted(hashes, words))
-            begin = np.cumsum(sizes) - sizes
-            sums = [np.add.reduceat(x[place] * times, begin) for x in (base, score, count > 0)]
-            ids = texts.column("ids")[row].values
-            out.append(pa.table([ids, pa.array(np.add.reduceat(times.astype(np.int64), begin)), pa.array(sums[2].astype(np.int64)),
-                                 pa.array(sums[0]), pa.array(sums[1])], ["id", "n_tokens", "n_known", "base_score", "score"]))
-        kind = pa.schema([("id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-        return pa.concat_tables(out) if out else kind.empty_table()
+    twice: int
+
+
+def word_shares(count: np.ndarray, totals: Totals) -> np.ndarray:
+    """Overall probability of words by their counts. Those of all known and the estimated unseen words add up to 1."""
+    if not totals.tokens:
+        return np.ones(len(count))
+    given_up = (totals.once + 1) / (totals.once + 2 * totals.twice + 2)
+    unseen = max(1.0, totals.once * (totals.once - 1) / (2 * (totals.twice + 1)))
+    return np.where(count > 0, count - given_up, given_up * totals.distinct / unseen) / totals.tokens
+
+
+def _score(shards: int, totals: Totals):
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        grams = find_grams(texts.column("text").combine_chunks())
+        counts, left_over, shares = np.zeros(len(grams.nodes), np.int64), np.zeros(len(grams.nodes), np.uint16), np.zeros(len(grams.words), np.uint16)
+        row = {s: k for k, s in enumerate(answers.column("shard").to_pylist())}
+        for s, nodes, triples in _by_shard(grams, shards):
+            for array, places, name in ((counts, nodes, "counts"), (left_over, nodes, "left_over"), (shares, triples, "shares")):
+                array[places] = np.frombuffer(answers.column(name)[row[s]].as_buffer(), array.dtype)
+        count = counts[grams.word]
+        base = np.log10((count + 0.1) / (totals.tokens + 0.1 * (totals.distinct + 1)))
+        share = (counts[grams.pair] + PRIOR * word_shares(count, totals)) / (counts[grams.before] + PRIOR)
+        context = grams.pair[grams.later - 1]
+        share[grams.later] = restore(shares)[grams.triple] + restore(left_over)[context] * share[grams.later]
+        tokens = np.diff(np.r_[grams.first, len(count)])
+        known, base, score = (np.add.reduceat(x, grams.first) for x in ((count > 0).astype(np.int64), base, np.log10(share)))
+        return pa.table([texts.column("id"), pa.array(tokens), pa.array(known), pa.array(base), pa.array(score)],
+                        ["id", "n_tokens", "n_known", "base_score", "score"])
     return run
 
 
@@ -210,19 +183,13 @@ def score_texts(documents: DataFrame) -> DataFrame:
     ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (words by their
     smoothed share alone) and ``score``, both logarithms to base 10.
     """
-    texts = documents.select("id", "text", F.coalesce("training", F.lit(False)).alias("training"))
-    counted = texts.mapInArrow(_count_words, "hash bigint, word binary, count bigint")
-    vocabulary = stored(counted.groupBy("hash").agg(F.first("word").alias("word"), F.sum("count").alias("count")), "vocabulary")
-    ends = texts.where("training").count()
-    shards = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0] // WORDS_IN_SHARD + 8
-    spelled = vocabulary.select("hash", "word", "count").mapInArrow(_score_spellings(fit_spelling(vocabulary), shards),
-                                                                    "shard bigint, hash bigint, count bigint, spelled double")
-    spelled = stored(spelled, "spellings")
-    known = spelled.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1), F.coalesce(F.sum("spelled"), F.lit(0.0))).first()
-    # the end is a token too, in the same shard's order but without a spelling; it gives up its part like a word
-    totals = Totals(known[0] + ends, known[1] + (ends > 0), known[2] + (ends == 1), known[3])
-    sent = texts.select("id", "text").mapInArrow(_send_words(shards), "shard bigint, ids array<bigint>, sizes binary, words binary, times binary")
-    sums = spelled.groupBy("shard").cogroup(sent.groupBy("shard")).applyInArrow(
-        _sum_scores(totals, ends), "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    return (sums.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-            .withColumn("train_tokens", F.lit(totals.tokens).cast("long")))
+    size = documents.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
+    shards, blocks = size // SHARD_BYTES + 8, size // BLOCK_BYTES + 1
+    texts = documents.select(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).cast("int").alias("block"),
+                             "id", "text", F.coalesce("training", F.lit(False)).alias("training"))
+    asked = texts.groupBy("block").applyInArrow(_ask(shards), ASKED)
+    answered = stored(asked.groupBy("shard").applyInArrow(_answer, ANSWERED), "ngram_answers")
+    totals = Totals(*answered.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in Totals._fields]).first())
+    scored = texts.groupBy("block").cogroup(answered.select("shard", "block", "counts", "left_over", "shares").groupBy("block")).applyInArrow(
+        _score(shards, totals), "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.withColumn("train_tokens", F.lit(totals.tokens).cast("long"))

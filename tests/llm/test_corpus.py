@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from newsprism.llm import bpe, components, decontamination, host_rules, jobs, language_model, license_rules, parity_join, repeated_spans, spelling_trie, toxicity, url_lists
+from newsprism.llm import bpe, components, decontamination, host_rules, jobs, language_model, license_rules, ngram_trie, parity_join, repeated_spans, toxicity, url_lists
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -216,20 +216,65 @@ the Free Software Foundation, either version 3 of the License, or
     assert {r.doc_id: r.place for r in found}[4] == 1
 
 
-def test_monotone_sequence_and_spelling_probabilities():
-    values = np.cumsum(np.random.default_rng(0).integers(0, 40, 1000))
-    assert (spelling_trie.Monotone(spelling_trie.Monotone.encode(values))[np.arange(1000)] == values).all()
+def test_monotone_sequence():
+    for most in (1, 40, 3000):
+        values = np.cumsum(np.random.default_rng(0).integers(0, most, 1000))
+        assert (ngram_trie.Monotone(values)[np.arange(1000)] == values).all()
 
 
-def test_language_model_counts_tokens(documents, texts):
-    marked = documents.select(F.col("doc_id").alias("id"), "text", (F.col("doc_id") % 2 == 0).alias("training"))
+def plain_scores(texts, training):
+    """Tokens, known ones, base score and trigram score of each text, counted with dictionaries."""
     tokens = [[*WORD.findall((t or "").lower()), "\n"] for t in texts]
-    counts = collections.Counter(w for k, t in enumerate(tokens) for w in t if k % 2 == 0)
-    total, distinct = sum(counts.values()), len(counts)
-    for r in language_model.score_texts(marked).collect():
-        base = sum(np.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in tokens[r.id])
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens[r.id]), sum(counts[w] > 0 for w in tokens[r.id]), total)
-        assert r.base_score == pytest.approx(base) and r.score < 0
+    words, pairs, triples = collections.Counter(), collections.Counter(), collections.Counter()
+    for some in (t for t, learned in zip(tokens, training, strict=True) if learned):
+        words.update(some)
+        pairs.update(zip(["\n", *some], some, strict=False))
+        triples.update(zip(["\n", *some], some, some[1:], strict=False))
+    n, distinct = sum(words.values()), len(words)
+    once, twice = (sum(c == k for c in words.values()) for k in (1, 2))
+    followed, different = collections.Counter(), collections.Counter()
+    for (a, b, _), c in triples.items():
+        followed[a, b] += c
+        different[a, b] += 1
+    discount = (once + 1) / (once + 2 * twice + 2)
+    unseen = discount * distinct / max(1, once * (once - 1) / (2 * (twice + 1)))
+    for some in tokens:
+        base = score = 0
+        for k, w in enumerate(some):
+            base += np.log10((words[w] + 0.1) / (n + 0.1 * (distinct + 1)))
+            before = some[k - 1] if k else "\n"
+            p = (pairs[before, w] + language_model.PRIOR * (words[w] - discount if words[w] else unseen) / n) / (words[before] + language_model.PRIOR)
+            if k:
+                context = (some[k - 2] if k > 1 else "\n", before)
+                if followed[context]:
+                    p = (triples[*context, w] + different[context] * p) / (followed[context] + different[context])
+            score += np.log10(p)
+        yield len(some), sum(words[w] > 0 for w in some), n, base, score
+
+
+def test_language_model_equals_plain_counting(spark, texts, monkeypatch):
+    """Over several blocks; rows without an id and with repeated ones get their own results."""
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 40_000)
+    texts = [*texts, "one two three four", "four three two one", "One TWO three unseen"]
+    training = [k % 2 == 0 or k > len(texts) - 4 for k in range(len(texts))]
+    training[-1] = False
+    ids = [None, None, 7, 7, *range(10, len(texts) + 6)]
+    rows = spark.createDataFrame([(i, t, x, "x") for i, t, x in zip(ids, texts, training, strict=True)], "id long, text string, training boolean, score string")
+    found = [(r.id is None, r.id or 0, r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in language_model.score_texts(rows.repartition(3)).collect()]
+    wanted = [(i is None, i or 0, *x) for i, x in zip(ids, plain_scores(texts, training), strict=True)]
+    assert len(found) == len(wanted)
+    for a, b in zip(sorted(found), sorted(wanted), strict=True):
+        assert a[:5] == b[:5] and a[5] == pytest.approx(b[5])
+        assert abs(a[6] - b[6]) <= a[2] * np.log10(2) / (2 * ngram_trie.STEPS) + 1e-9  # half a quantisation step a token
+    by_text = {t: x[-1] for t, x in zip(texts, plain_scores(texts, training), strict=True)}
+    assert by_text["one two three four"] != by_text["four three two one"]
+
+
+def test_language_model_prefers_its_own_language(spark, data_root):
+    """Held-out texts are likelier by their word order than by their words alone."""
+    found = jobs.score_language(spark, os.path.join(data_root, "sf0.1"))
+    better = found.groupBy("held_out").agg(F.sum("score").alias("score"), F.sum("base_score").alias("base"), F.avg((F.col("score") > F.col("base_score")).cast("int")).alias("share"))
+    assert all(r.score > r.base and r.share > 0.9 for r in better.collect())
 
 
 @pytest.mark.parametrize(("job", "label", "least"), [(jobs.score_toxicity, "toxic", 0.9), (jobs.score_quality, "quality", 0.95)])
@@ -252,4 +297,3 @@ def test_empty_table(spark):
     assert parity_join.near_duplicates(none).count() == 0
     assert repeated_spans.remove_repeats(none.withColumnRenamed("id", "doc_id")).count() == 0
     assert language_model.score_texts(none.withColumn("training", F.lit(True))).count() == 0
-    assert len(pa.array([], pa.string())) == 0
