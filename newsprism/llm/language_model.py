@@ -12,11 +12,13 @@ corpus weighs no more than one entry a block. A shard sums up what all
 blocks' training texts hold, builds its part of the trie and answers.
 
 Null and empty texts consist of an end. Every row gets its own result, also
-where ids are missing or repeated. ``documents`` is read more than once and should be a stored table.
+where ids are missing or repeated. Documents are read more than once, and have to come from
+a stored table in the same order each time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,13 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.llm.ngram_trie import Trie, restore
+from newsprism.llm.packing import pack, pack_table, unpack, unpack_table
 from newsprism.llm.storage import stored
-from newsprism.llm.words import Block, find_words, pair, text_blocks, word_hashes
+from newsprism.llm.words import find_words, pair, text_blocks, word_hashes
 
 #: The hash that stands for the end of a text.
 END = np.uint64(0x656E64)
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 40 << 20
+#: Pairs are told apart by 40 bits within a shard; words by all 64, as their counts are exact.
+PAIR_SHIFT = np.uint64(24)
 #: How many sightings of a word the overall shares weigh, against those of its actual successors.
 PRIOR = 1000.0
 
@@ -54,7 +59,7 @@ class Grams(NamedTuple):
 def find_grams(texts: pa.Array) -> Grams:
     hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for block in text_blocks(texts):
-        found = find_words(Block(*block))
+        found = find_words(block)
         hashes.append(word_hashes(found))
         sizes.append(found.per_document)
     hashes, tokens = np.concatenate(hashes), np.concatenate(sizes) + 1
@@ -85,57 +90,57 @@ def _by_shard(grams: Grams, shards: int):
         yield int(s), nodes[node_ends[s - 1] if s else 0: node_ends[s]], triples[triple_ends[s - 1] if s else 0: triple_ends[s]]
 
 
-ASKED = "shard int, block int, n_words int, nodes binary, counts binary, successors binary, words binary, times binary"
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batch.column("text"), BLOCK_BYTES):
+        yield batch.slice(block.first, len(block.offsets) - 1)
 
 
-def _ask(shards: int):
-    def run(texts: pa.Table) -> pa.Table:
-        grams = find_grams(texts.column("text").combine_chunks())
-        tokens = np.diff(np.r_[grams.first, len(grams.word)])
-        learned = np.repeat(np.asarray(texts.column("training").cast(pa.int64())), tokens)
-        counts = np.bincount(np.r_[grams.word, grams.pair], np.r_[learned, learned], len(grams.nodes)).astype(np.int64)
-        times = np.bincount(grams.triple, learned[grams.later], len(grams.words)).astype(np.int32)
-        successors = np.bincount(grams.contexts, minlength=len(grams.nodes)).astype(np.int32)
-        rows = [(s, int(np.searchsorted(n, grams.n_words)), grams.nodes[n].tobytes(), counts[n].tobytes(), successors[n].tobytes(), grams.words[t].tobytes(), times[t].tobytes())
-                for s, n, t in _by_shard(grams, shards)]
-        shard, n_words, *parts = zip(*rows, strict=True)
-        return pa.table([pa.array(shard, pa.int32()), pa.array([texts.column("block")[0].as_py()] * len(rows), pa.int32()),
-                         pa.array(n_words, pa.int32()), *(pa.array(p, pa.binary()) for p in parts)], ["shard", "block", "n_words", "nodes", "counts", "successors", "words", "times"])
-    return run
-
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in _blocks(batch):
+            yield pa.RecordBatch.from_arrays([block.column("row")[:1], pa.array([pack_table(block.select(["id", "text"]))])], ["block", "texts"])
 
-ANSWERED = "shard int, block int, counts binary, left_over binary, shares binary, tokens bigint, distinct bigint, once bigint, twice bigint"
 
-
-def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers in all rows, and where each row ends."""
-    rows = [np.frombuffer(x.as_buffer(), kind) for x in column]
-    return np.concatenate(rows), np.cumsum([len(x) for x in rows])
+def _ask(shards: int):
+    """Per block and shard: the n-grams to look up, and how often training texts of the block have them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (b for batch in batches for b in _blocks(batch)):
+            grams = find_grams(block.column("text"))
+            tokens = np.diff(np.r_[grams.first, len(grams.word)])
+            learned = np.repeat(np.asarray(block.column("training").cast(pa.int64())), tokens)
+            counts = np.bincount(np.r_[grams.word, grams.pair], np.r_[learned, learned], len(grams.nodes)).astype(np.int64)
+            times = np.bincount(grams.triple, learned[grams.later], len(grams.words)).astype(np.int64)
+            nodes = np.r_[grams.nodes[:grams.n_words], grams.nodes[grams.n_words:] >> PAIR_SHIFT]
+            successors = np.bincount(grams.contexts, minlength=len(grams.nodes))
+            asked = [(s, int(np.searchsorted(n, grams.n_words)), pack(nodes[n], counts[n], successors[n], grams.words[t], times[t]))
+                     for s, n, t in _by_shard(grams, shards)]
+            shard, n_words, packed = zip(*asked, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int64()), pa.array([block.column("row")[0].as_py()] * len(asked), pa.int64()),
+                                              pa.array(n_words, pa.int64()), pa.array(packed)], ["shard", "block", "n_words", "asked"])
+    return run
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """What the shard knows of every block's n-grams; the first row also holds the totals of its words."""
-    (nodes, node_ends), (words, word_ends) = _joined(asked.column("nodes"), np.uint64), _joined(asked.column("words"), np.uint32)
-    counts, successors, times = (_joined(asked.column(c), k)[0] for c, k in (("counts", np.int64), ("successors", np.int32), ("times", np.int32)))
-    seen = counts > 0
+    parts = [unpack(x.as_buffer(), np.uint64, np.int64, np.int64, np.uint32, np.int64) for x in asked.column("asked")]
+    node_ends, triple_ends = np.cumsum([len(p[0]) for p in parts]), np.cumsum([len(p[3]) for p in parts])
+    is_word = np.concatenate([np.arange(len(p[0])) < n for p, n in zip(parts, asked.column("n_words").to_pylist(), strict=True)])
+    nodes, counts, successors, words, times = map(np.concatenate, zip(*parts, strict=True))
+    del parts
+    seen, learned = np.flatnonzero(counts), times > 0
     contexts, place = np.unique(nodes[seen], return_inverse=True)
     total = np.bincount(place, counts[seen], len(contexts)).astype(np.int64)
-    learned = times > 0
-    where = np.full(len(nodes), -1)
+    seen_words = total[np.unique(place[is_word[seen]])]
+    where = np.zeros(len(nodes), np.uint64)
     where[seen] = place
-    codes, same = np.unique((np.repeat(where, successors)[learned].astype(np.uint64) << np.uint64(32)) | words[learned], return_inverse=True)
-    trie = Trie(contexts, total, (codes >> np.uint64(32)).astype(np.int64), codes.astype(np.uint32), np.bincount(same, times[learned], len(codes)))
+    grams, same = np.unique((np.repeat(where, successors)[learned] << np.uint64(32)) | words[learned], return_inverse=True)
+    trie = Trie(contexts, total, (grams >> np.uint64(32)).astype(np.int64), grams.astype(np.uint32), np.bincount(same, times[learned], len(grams)))
     place, count, left_over = trie.find(nodes)
     shares = trie.successors(np.repeat(place, successors), words)
-    single = np.arange(len(nodes)) - np.repeat(np.r_[0, node_ends[:-1]], np.diff(node_ends, prepend=0)) < np.repeat(
-        np.asarray(asked.column("n_words")), np.diff(node_ends, prepend=0))
-    words_seen = total[np.unique(place[single & (place >= 0)])]
-    none = [0] * (len(asked) - 1)
-    return pa.table([asked.column("shard"), asked.column("block"),
-                     *(pa.array([x.tobytes() for x in np.split(array, ends[:-1])], pa.binary())
-                       for array, ends in ((count, node_ends), (left_over, node_ends), (shares, word_ends))),
-                     *(pa.array([int(x), *none], pa.int64()) for x in (words_seen.sum(), len(words_seen), (words_seen == 1).sum(), (words_seen == 2).sum()))],
-                    ["shard", "block", "counts", "left_over", "shares", "tokens", "distinct", "once", "twice"])
+    answers = zip(np.split(count, node_ends[:-1]), np.split(left_over, node_ends[:-1]), np.split(shares, triple_ends[:-1]), strict=True)
+    sums = seen_words.sum(), len(seen_words), (seen_words == 1).sum(), (seen_words == 2).sum()
+    return pa.table([asked.column("shard"), asked.column("block"), pa.array([pack(*x) for x in answers]),
+                     *(pa.array([int(x), *[0] * (len(asked) - 1)], pa.int64()) for x in sums)], ["shard", "block", "answers", *Totals._fields])
 
 
 class Totals(NamedTuple):
@@ -157,13 +162,13 @@ def word_shares(count: np.ndarray, totals: Totals) -> np.ndarray:
 
 
 def _score(shards: int, totals: Totals):
-    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = find_grams(texts.column("text").combine_chunks())
+    def run(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = unpack_table(packed.column("texts")[0].as_buffer())
+        grams = find_grams(texts.column("text"))
         counts, left_over, shares = np.zeros(len(grams.nodes), np.int64), np.zeros(len(grams.nodes), np.uint16), np.zeros(len(grams.words), np.uint16)
         row = {s: k for k, s in enumerate(answers.column("shard").to_pylist())}
         for s, nodes, triples in _by_shard(grams, shards):
-            for array, places, name in ((counts, nodes, "counts"), (left_over, nodes, "left_over"), (shares, triples, "shares")):
-                array[places] = np.frombuffer(answers.column(name)[row[s]].as_buffer(), array.dtype)
+            counts[nodes], left_over[nodes], shares[triples] = unpack(answers.column("answers")[row[s]].as_buffer(), np.int64, np.uint16, np.uint16)
         count = counts[grams.word]
         base = np.log10((count + 0.1) / (totals.tokens + 0.1 * (totals.distinct + 1)))
         share = (counts[grams.pair] + PRIOR * word_shares(count, totals)) / (counts[grams.before] + PRIOR)
@@ -184,12 +189,13 @@ def score_texts(documents: DataFrame) -> DataFrame:
     smoothed share alone) and ``score``, both logarithms to base 10.
     """
     size = documents.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
-    shards, blocks = size // SHARD_BYTES + 8, size // BLOCK_BYTES + 1
-    texts = documents.select(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).cast("int").alias("block"),
-                             "id", "text", F.coalesce("training", F.lit(False)).alias("training"))
-    asked = texts.groupBy("block").applyInArrow(_ask(shards), ASKED)
-    answered = stored(asked.groupBy("shard").applyInArrow(_answer, ANSWERED), "ngram_answers")
+    shards = size // SHARD_BYTES + 8
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), "id", "text", F.coalesce("training", F.lit(False)).alias("training"))
+    asked = texts.mapInArrow(_ask(shards), "shard bigint, block bigint, n_words bigint, asked binary")
+    answered = stored(asked.groupBy("shard").applyInArrow(
+        _answer, "shard bigint, block bigint, answers binary, tokens bigint, distinct bigint, once bigint, twice bigint"), "ngram_answers")
     totals = Totals(*answered.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in Totals._fields]).first())
-    scored = texts.groupBy("block").cogroup(answered.select("shard", "block", "counts", "left_over", "shares").groupBy("block")).applyInArrow(
+    packed = texts.mapInArrow(_pack_texts, "block bigint, texts binary")
+    scored = packed.groupBy("block").cogroup(answered.select("block", "shard", "answers").groupBy("block")).applyInArrow(
         _score(shards, totals), "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(totals.tokens).cast("long"))
