@@ -34,7 +34,8 @@ from newsprism.llm.words import find_words, pair, text_blocks, word_hashes
 #: The hash that stands for the end of a text.
 END = np.uint64(0x656E64)
 BLOCK_BYTES = 4 << 20
-SHARD_BYTES = 40 << 20
+SHARD_BYTES = 24 << 20
+LEAST_SHARDS = 32
 #: Pairs are told apart by 40 bits within a shard; words by all 64, as their counts are exact.
 PAIR_SHIFT = np.uint64(24)
 #: How many sightings of a word the overall shares weigh, against those of its actual successors.
@@ -109,9 +110,9 @@ def _ask(shards: int):
             tokens = np.diff(np.r_[grams.first, len(grams.word)])
             learned = np.repeat(np.asarray(block.column("training").cast(pa.int64())), tokens)
             counts = np.bincount(np.r_[grams.word, grams.pair], np.r_[learned, learned], len(grams.nodes)).astype(np.int64)
-            times = np.bincount(grams.triple, learned[grams.later], len(grams.words)).astype(np.int64)
+            times = np.bincount(grams.triple, learned[grams.later], len(grams.words)).astype(np.int32)
             nodes = np.r_[grams.nodes[:grams.n_words], grams.nodes[grams.n_words:] >> PAIR_SHIFT]
-            successors = np.bincount(grams.contexts, minlength=len(grams.nodes))
+            successors = np.bincount(grams.contexts, minlength=len(grams.nodes)).astype(np.int32)
             asked = [(s, int(np.searchsorted(n, grams.n_words)), pack(nodes[n], counts[n], successors[n], grams.words[t], times[t]))
                      for s, n, t in _by_shard(grams, shards)]
             shard, n_words, packed = zip(*asked, strict=True)
@@ -120,21 +121,30 @@ def _ask(shards: int):
     return run
 
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """What the shard knows of every block's n-grams; the first row also holds the totals of its words."""
-    parts = [unpack(x.as_buffer(), np.uint64, np.int64, np.int64, np.uint32, np.int64) for x in asked.column("asked")]
-    node_ends, triple_ends = np.cumsum([len(p[0]) for p in parts]), np.cumsum([len(p[3]) for p in parts])
-    is_word = np.concatenate([np.arange(len(p[0])) < n for p, n in zip(parts, asked.column("n_words").to_pylist(), strict=True)])
-    nodes, counts, successors, words, times = map(np.concatenate, zip(*parts, strict=True))
-    del parts
+def _build(nodes, counts, is_word, successors, words, times) -> tuple[Trie, np.ndarray]:
+    """The trie of what training texts have, and the counts of the different words among it."""
     seen, learned = np.flatnonzero(counts), times > 0
     contexts, place = np.unique(nodes[seen], return_inverse=True)
     total = np.bincount(place, counts[seen], len(contexts)).astype(np.int64)
     seen_words = total[np.unique(place[is_word[seen]])]
     where = np.zeros(len(nodes), np.uint64)
     where[seen] = place
-    grams, same = np.unique((np.repeat(where, successors)[learned] << np.uint64(32)) | words[learned], return_inverse=True)
-    trie = Trie(contexts, total, (grams >> np.uint64(32)).astype(np.int64), grams.astype(np.uint32), np.bincount(same, times[learned], len(grams)))
+    grams = (np.repeat(where, successors)[learned] << np.uint64(32)) | words[learned]
+    del seen, place, where
+    grams, same = np.unique(grams, return_inverse=True)
+    times = np.bincount(same, times[learned], len(grams))
+    return Trie(contexts, total, (grams >> np.uint64(32)).astype(np.int64), grams.astype(np.uint32), times), seen_words
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """What the shard knows of every block's n-grams; the first row also holds the totals of its words."""
+    parts = [unpack(x.as_buffer(), np.uint64, np.int64, np.int32, np.uint32, np.int32) for x in asked.column("asked")]
+    node_ends, triple_ends = np.cumsum([len(p[0]) for p in parts]), np.cumsum([len(p[3]) for p in parts])
+    is_word = np.concatenate([np.arange(len(p[0])) < n for p, n in zip(parts, asked.column("n_words").to_pylist(), strict=True)])
+    nodes, counts, successors, words, times = map(np.concatenate, zip(*parts, strict=True))
+    del parts
+    trie, seen_words = _build(nodes, counts, is_word, successors, words, times)
+    del counts, times, is_word
     place, count, left_over = trie.find(nodes)
     shares = trie.successors(np.repeat(place, successors), words)
     answers = zip(np.split(count, node_ends[:-1]), np.split(left_over, node_ends[:-1]), np.split(shares, triple_ends[:-1]), strict=True)
@@ -189,7 +199,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     smoothed share alone) and ``score``, both logarithms to base 10.
     """
     size = documents.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
-    shards = size // SHARD_BYTES + 8
+    shards = size // SHARD_BYTES + LEAST_SHARDS
     texts = documents.select(F.monotonically_increasing_id().alias("row"), "id", "text", F.coalesce("training", F.lit(False)).alias("training"))
     asked = texts.mapInArrow(_ask(shards), "shard bigint, block bigint, n_words bigint, asked binary")
     answered = stored(asked.groupBy("shard").applyInArrow(
