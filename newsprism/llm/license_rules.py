@@ -6,7 +6,8 @@ order, are matched against the rules; other sentences may stand between them.
 
 Sentences are compared by their letters and digits only, in lower case, however
 their lines are wrapped. Null and empty texts, and texts without a known sentence, have no row. Repeated rows and
-repeated statements are reported once.
+repeated statements are reported once. A licence whose sentences are all part of
+a longer one that the document states is not reported beside it.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "lgpl-redistribute-2.1": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-redistribute-3": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "cc-by-4": "Licensed under CC BY 4.0.",
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0.",
@@ -55,6 +60,10 @@ RULES = [
     ("GPL-3.0-only", ["gpl3-licensed"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl-redistribute-2"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-redistribute-3"]),
+    ("LGPL-2.1-or-later", ["lgpl-redistribute-2.1"]),
+    ("LGPL-3.0-or-later", ["lgpl-redistribute-3"]),
+    ("ISC", ["isc-grant"]),
+    ("MPL-2.0", ["mpl-2"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("CC-BY-4.0", ["cc-by-4"]),
@@ -65,6 +74,9 @@ RULES = [
     ("Proprietary", ["all-rights"]),
 ]
 
+#: What counts only where a text states no other licence: free licences reserve rights too.
+WEAKEST = "Proprietary"
+
 
 #: Stands between the pieces of a text.
 CUT = "¶"
@@ -96,7 +108,6 @@ def find_licenses(documents: DataFrame, known: dict[str, str] | None = None, rul
 
     ``place`` is the number of the piece of text with which the statement begins.
     """
-    spark = documents.sparkSession
     known, rules = known or SENTENCES, rules or RULES
     patterns = {name: _pattern(sentence) for name, sentence in known.items()}
     # most texts lack even the longest word of every sentence, and need no closer look
@@ -104,22 +115,18 @@ def find_licenses(documents: DataFrame, known: dict[str, str] | None = None, rul
     documents = documents.where(F.col("text").rlike(f"(?iu){'|'.join(sorted(longest))}"))
     texts = documents.select("doc_id", pieces(F.col("text")).alias("text")).where(F.col("text").rlike("|".join(patterns.values())))
 
-    def found(name: str, pattern: str) -> Column:
-        around = F.split("text", pattern)
-        return F.struct(F.lit(name).alias("sentence_id"), (_n_marks(F.get(around, F.lit(0))) - 1).alias("place"),
-                        (_n_marks(F.col("text")) - _n_marks(F.element_at(around, -1)) - 1).alias("last"), (F.size(around) > 1).alias("there"))
-
-    whole = texts.select("doc_id", F.inline(F.array(*[found(*x) for x in patterns.items()]))).where("there")
-    first = whole.groupBy("doc_id", "sentence_id").agg(F.min("place").alias("place"), F.max("last").alias("last"))
-    steps = spark.createDataFrame([(k, name, ids, ids[0]) for k, (name, ids) in enumerate(rules)],
-                                  "rule int, license string, sentence_ids array<string>, sentence_id string")
-    # a document has at most as many different known sentences as the list has
-    places = first.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("sentence_id", F.struct("place", "last")))).alias("places"))
-    stated = places.join(F.broadcast(steps), F.array_contains(F.map_keys("places"), F.col("sentence_id")))
-    begin = F.lit(-1)
-    follows = F.aggregate("sentence_ids", begin, lambda at, s: F.when(
-        at.isNotNull() & (F.element_at("places", s)["last"] > at), F.greatest(F.element_at("places", s)["place"], at + 1)))
-    matched = stated.where(follows.isNotNull())
+    def stated(rule: int, license_id: str, ids: list[str]) -> Column:
+        # each sentence is looked for after the first place where those before it are complete, and never elsewhere
+        in_order = r"(?s)\A" + "".join(f"(?>.*?{patterns[s]})" for s in ids)
+        before = F.get(F.split("text", patterns[ids[0]], 2), F.lit(0))
+        return F.when(F.col("text").rlike(in_order), F.struct(
+            F.lit(license_id).alias("license"), F.array(*map(F.lit, ids)).alias("sentence_ids"), (_n_marks(before) - 1).alias("place"), F.lit(rule).alias("rule")))
+
+    found = texts.select("doc_id", F.array_compact(F.array(*[stated(k, *rule) for k, rule in enumerate(rules)])).alias("found"))
+    def part_of(x: Column, y: Column) -> Column:
+        return (F.size(y["sentence_ids"]) > F.size(x["sentence_ids"])) & (F.size(F.array_except(x["sentence_ids"], y["sentence_ids"])) == 0)
+
+    others = F.filter("found", lambda x: (x["license"] != WEAKEST) & ~F.exists("found", lambda y: part_of(x, y)))
+    matched = found.select("doc_id", F.inline(F.when(F.size(others) > 0, others).otherwise(F.col("found"))))
     return matched.groupBy("doc_id", "license").agg(
-        F.max_by("sentence_ids", F.struct(F.size("sentence_ids"), -F.col("rule"))).alias("sentence_ids"),
-        F.min(F.element_at("places", F.col("sentence_id"))["place"]).alias("place"))
+        F.max_by("sentence_ids", F.struct(F.size("sentence_ids"), -F.col("rule"))).alias("sentence_ids"), F.min("place").alias("place"))

@@ -216,6 +216,18 @@ the Free Software Foundation, either version 3 of the License, or
     assert {r.doc_id: r.place for r in found}[4] == 1
 
 
+def test_licence_sentences_out_of_order_and_reserved_rights(spark):
+    known = license_rules.SENTENCES
+    grant, source, binary, names = (f"{known[f'bsd-{x}'].rstrip('.')}." for x in ("grant", "source", "binary", "names"))
+    texts = [f"{source} {grant} {binary} {source}", f"{binary} {grant} {source} {binary}", f"All rights reserved. {grant} {source} {binary}",
+             "All rights reserved.", known["isc-grant"], f"Notice.\n\n{known['mpl-2']}", f"This library is free software; {known['lgpl-redistribute-2.1']}",
+             None, "", f"{grant} {source} {binary} {names}"]
+    rows = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, license string")
+    found = sorted((r.doc_id, r.license) for r in license_rules.find_licenses(rows.union(rows)).collect())
+    assert found == [(1, "BSD-2-Clause"), (2, "BSD-2-Clause"), (3, "Proprietary"), (4, "ISC"), (5, "MPL-2.0"), (6, "LGPL-2.1-or-later"),
+                     (9, "BSD-3-Clause")]
+
+
 def test_monotone_sequence():
     for most in (1, 40, 3000):
         values = np.cumsum(np.random.default_rng(0).integers(0, most, 1000))
