@@ -12,15 +12,14 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from newsprism.functions.analyzer import fold_python
+from newsprism.functions.batches import in_slices
 
 _TOKEN = re.compile(r"\w+", re.UNICODE)
 
@@ -50,16 +49,13 @@ class HashingEncoder:
 
 
 def embedding_udf(encoder, batch_size: int = 32):
-    """Iterator pandas UDF: texts to unit vectors; blank text gives a zero vector."""
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            values = texts.fillna("").tolist()
-            parts = [encoder.encode(values[i:i + batch_size]) for i in range(0, len(values), batch_size)]
-            mat = np.vstack(parts) if parts else np.zeros((0, encoder.dim))
-            yield pd.Series(list(mat))
-    return embed
+    """Arrow UDF: texts to unit vectors, ``batch_size`` at a time; blank text gives a zero vector."""
+    def embed(texts: pa.Array) -> pa.Array:
+        vectors = np.asarray(encoder.encode([t or "" for t in texts.to_pylist()]), np.float64)
+        ends = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(vectors.ravel()))
+
+    return F.arrow_udf(in_slices(embed, pa.list_(pa.float64()), batch_size), "array<double>")
 
 
 def embed_texts(df: DataFrame, col: str | Column, encoder=None, as_of: dt.datetime | None = None) -> DataFrame:
