@@ -13,12 +13,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from newsprism.operators.articles import DELIVERY_ORDER
 
+# Messages that are copied out of a batch at a time.
+ROWS_AT_ONCE = 1_000
 _ORDER = "at long, partition int, offset long"
 _HELD = f"{_ORDER}, payload string, due long, emitted boolean"
 
@@ -26,10 +29,11 @@ _HELD = f"{_ORDER}, payload string, due long, emitted boolean"
 def _first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Leave one message per key in every Arrow batch, so that a key with very many messages does not fill one task."""
     for batch in batches:
-        rows = pa.Table.from_batches([batch]).sort_by([(name, "ascending") for name in ("key", "at", "partition", "offset")])
-        keys = rows["key"].to_numpy()
-        first = np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
-        yield from rows.filter(pa.array(first)).to_batches()
+        order = pc.sort_indices(batch, [(name, "ascending") for name in ("key", "at", "partition", "offset")])
+        keys = batch.column("key").take(order).dictionary_encode().indices.to_numpy()
+        first = order.filter(pa.array(np.r_[True, keys[1:] != keys[:-1]][: len(keys)]))
+        for k in range(0, len(first), ROWS_AT_ONCE):
+            yield batch.take(first.slice(k, ROWS_AT_ONCE))
 
 
 def _hold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
