@@ -17,7 +17,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from newsprism.functions.batches import SLICE_ROWS
+
 #: The word pattern of byte-level tokenizers.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space as the word pattern means it.
@@ -149,9 +151,12 @@ def encode_and_decode(definition: str) -> Callable[[Column], Column]:
     """A column function: text to its token ids and the text that these decode to, in one visit to a worker."""
     encoder, speller = Encoder(definition), Speller(definition)
 
-    def both(texts: pa.Array) -> pa.Array:
-        found = [encoder.encode(t.as_py() or "") for t in texts]
-        decoded = pa.array((speller.decode(np.frombuffer(ids, np.int32)) for ids in found), pa.string(), size=len(found))
-        return pa.StructArray.from_arrays([_id_lists(found), decoded], ["ids", "decoded"])
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # results leave by slices, so that ids and decoded texts of a whole batch are never held together
+        for texts in batches:
+            for k in range(0, len(texts), SLICE_ROWS):
+                found = [encoder.encode(t.as_py() or "") for t in texts.slice(k, SLICE_ROWS)]
+                decoded = pa.array((speller.decode(np.frombuffer(ids, np.int32)) for ids in found), pa.string(), size=len(found))
+                yield pa.StructArray.from_arrays([_id_lists(found), decoded], ["ids", "decoded"])
 
     return F.arrow_udf(both, "struct<ids: array<int>, decoded: string>")

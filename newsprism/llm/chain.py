@@ -13,6 +13,10 @@ from typing import NamedTuple
 import numpy as np
 
 
+#: Positions whose features or steps are worked on at once while fitting.
+POSITIONS_AT_ONCE = 1 << 17
+
+
 class Chain(NamedTuple):
     weights: np.ndarray      #: evidence for label 1 by feature
     transitions: np.ndarray  #: 2 x 2 log potentials, from row to column
@@ -67,6 +71,33 @@ def marginals(transitions: np.ndarray, evidence: np.ndarray, lengths: np.ndarray
     return odds / (1 + odds)
 
 
+def total_weights(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Sum of the weights of each position's features."""
+    total = weights[features[:, 0]]
+    for column in features.T[1:]:
+        total += weights[column]
+    return total
+
+
+def _totals_by_feature(features: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the values of the positions that have a feature."""
+    total = np.zeros(size)
+    for k in range(0, len(features), POSITIONS_AT_ONCE):
+        some = features[k: k + POSITIONS_AT_ONCE]
+        np.add.at(total, some.ravel(), np.repeat(values[k: k + POSITIONS_AT_ONCE], some.shape[1]))
+    return total
+
+
+def _joint(t: np.ndarray, left: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    """Expected number of steps from each label to each, by the odds on both sides of the steps."""
+    total = np.zeros((2, 2))
+    for k in range(0, len(left), POSITIONS_AT_ONCE):
+        a, b = left[k: k + POSITIONS_AT_ONCE], ahead[k: k + POSITIONS_AT_ONCE]
+        joint = np.array([[np.full(len(a), t[0, 0]), t[0, 1] * b], [t[1, 0] * a, t[1, 1] * a * b]])
+        total += (joint / joint.sum((0, 1))).sum(2)
+    return total
+
+
 def fit(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, size: int,
         rounds: int = 40, rate: float = 0.25, decay: float = 1e-5) -> Chain:
     """Weights of highest likelihood for labelled sequences, by full-batch gradient steps of adapted size."""
@@ -82,15 +113,13 @@ def fit(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, size: int
     weights, transitions = np.zeros(size), np.zeros((2, 2))
     moments = [np.zeros(size), np.zeros(size), np.zeros((2, 2)), np.zeros((2, 2))]
     for k in range(1, rounds + 1):
-        evidence = weights[features].sum(1)
+        evidence = total_weights(weights, features)
         left, right = _sweep(evidence, transitions, steps)
         odds = left * right
         p = odds / (1 + odds)
-        slope = np.bincount(features.ravel(), np.repeat(labels - p, features.shape[1]), size) / len(labels) - decay * weights
+        slope = _totals_by_feature(features, labels - p, size) / len(labels) - decay * weights
         t, ahead = np.exp(transitions), right[later] * np.exp(np.clip(evidence[later], -30, 30))
-        joint = np.array([[np.full(len(later), t[0, 0]), t[0, 1] * ahead],
-                          [t[1, 0] * left[before], t[1, 1] * left[before] * ahead]])
-        joint = (joint / joint.sum((0, 1))).sum(2) if len(later) else np.zeros((2, 2))
+        joint = _joint(t, left[before], ahead)
         change = (seen - joint) / max(len(labels), 1) - decay * transitions
         for value, gradient, m, v in ((weights, slope, *moments[:2]), (transitions, change, *moments[2:])):
             m += 0.1 * (gradient - m)

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.llm.components import connected_components
@@ -35,6 +35,8 @@ while BANDS[-1] < 1 << 40:
     BANDS.append(max(BANDS[-1] + 1, BANDS[-1] * 7 // 5))
 #: Bytes of text in a part, and what each document counts for besides its text.
 PART_BYTES, DOCUMENT_BYTES = 8 << 20, 4 << 10
+#: Sketch blocks that are packed at once, and shingles of the sets whose blocks make up a shard.
+KEYS_AT_ONCE, SHARD_SHINGLES = 1 << 19, 1 << 21
 #: Pairs of equal shingles that are counted at once.
 PAIRS_AT_ONCE = 1 << 22
 
@@ -86,31 +88,57 @@ def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[p
             yield batch.slice(block.first, len(sizes)), document, hashes, sizes, mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64))
 
 
-def _lists(per_document: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(per_document)].astype(np.int32)), pa.array(values.view(np.int64)))
-
-
 def _codes(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, _, sizes, codes in _shingled(batches, width):
-            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(sizes), pa.array(codes.view(np.int64))], ["id", "size", "code"])
+            weights = pc.add(pc.fill_null(pc.binary_length(rows.column("text")), 0).cast(pa.int64()), DOCUMENT_BYTES)
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(sizes), pa.array(codes.view(np.int64)), weights], ["id", "size", "code", "weight"])
     return run
 
 
-def _blocks(width: int, percent: int):
-    """The sketch blocks of every different set."""
+def _blocks(width: int, percent: int, shards: int):
+    """The sketch blocks of the different sets, packed by shard: a set has hundreds, which as rows would outweigh its text.
+
+    Within a shard, 32 bits tell keys apart, and 32 bits the sets. Should two be alike in these, sets are compared that need not be.
+    """
+    def pieces(keys: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+        shard = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+        keys, codes = keys.astype(np.uint32), (codes >> np.uint64(32)).astype(np.uint32)
+        order = np.argsort(shard, kind="stable")
+        keys, codes, shard = keys[order], codes[order], shard[order].astype(np.int64)
+        first = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]])
+        packed = [np.stack([keys[a:b], codes[a:b]]).tobytes() for a, b in zip(first, [*first[1:], len(keys)], strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(shard[first]), pa.array(packed, pa.binary())], ["shard", "piece"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, document, hashes, sizes, codes in _shingled(batches, width):
+        held, n = [], 0
+        for _, document, hashes, sizes, codes in _shingled(batches, width):
             owner, keys = block_keys(document, hashes, sizes, percent)
             once = np.zeros(len(sizes), bool)
             once[np.unique(codes, return_index=True)[1]] = True
-            owner, keys = owner[once[owner]], keys[once[owner]]
-            keys = _lists(np.bincount(owner, minlength=len(sizes)), keys[np.argsort(owner, kind="stable")])
-            weights = pc.add(pc.fill_null(pc.binary_length(rows.column("text")), 0).cast(pa.int64()), DOCUMENT_BYTES)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), weights, keys], ["code", "weight", "keys"])
+            held.append((keys[once[owner]], codes[owner[once[owner]]]))
+            n += len(held[-1][0])
+            if n >= KEYS_AT_ONCE:
+                yield pieces(*map(np.concatenate, zip(*held, strict=True)))
+                held, n = [], 0
+        if n:
+            yield pieces(*map(np.concatenate, zip(*held, strict=True)))
     return run
 
 
+def _common_blocks(group: pa.Table) -> pa.Table:
+    """The blocks of a shard that several sets have, with the first bits of these sets' codes."""
+    keys, codes = np.concatenate([np.frombuffer(piece.as_buffer(), np.uint32).reshape(2, -1) for piece in group.column("piece")], 1)
+    order = np.lexsort((codes, keys))
+    keys, codes = keys[order], codes[order]
+    new = np.r_[True, (keys[1:] != keys[:-1]) | (codes[1:] != codes[:-1])]
+    keys, codes = keys[new], codes[new]
+    same = keys[1:] == keys[:-1]
+    common = np.r_[False, same] | np.r_[same, False]
+    keys = keys[common].astype(np.int64) + (group.column("shard")[0].as_py() << 32)
+    return pa.table([keys, codes[common].astype(np.int64)], ["key", "begin"])
+
+
 def _coded_texts(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, _, _, codes in _shingled(batches, width):
@@ -232,13 +260,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     links a Jaccard similarity of ``percent`` hundredths or more (72 at least).
     """
     documents = documents.select("id", "text")
-    coded = stored(documents.mapInArrow(_codes(width), "id bigint, size bigint, code bigint"), "shingle_sets")
+    coded = stored(documents.mapInArrow(_codes(width), "id bigint, size bigint, code bigint, weight bigint"), "shingle_sets")
     known = documents.where(F.col("id").isNotNull())
-    blocks = known.mapInArrow(_blocks(width, percent), "code bigint, weight bigint, keys array<bigint>")
-    same = Window.partitionBy("key")
-    shared = (blocks.select("code", "weight", F.explode("keys").alias("key"))
-              .withColumn("first", F.min("code").over(same)).withColumn("last", F.max("code").over(same)).where("first < last"))
-    shared = stored(shared.groupBy("key", "code").agg(F.max("weight").alias("weight")), "shared_blocks")
+    shards = (coded.agg(F.sum("size")).first()[0] or 0) // SHARD_SHINGLES + 1
+    blocks = known.mapInArrow(_blocks(width, percent, shards), "shard bigint, piece binary")
+    shared = blocks.groupBy("shard").applyInArrow(_common_blocks, "key bigint, begin bigint")
+    sets = coded.where(F.col("id").isNotNull()).groupBy("code").agg(F.max("weight").alias("weight"))
+    shared = stored(shared.join(sets.withColumn("begin", F.shiftrightunsigned("code", 32)), "begin").select("key", "code", "weight"), "shared_blocks")
     parts = _parts(shared)
     texts = known.mapInArrow(_coded_texts(width), "code bigint, text string").join(parts.select("code"), "code", "left_semi")
     texts = texts.groupBy("code").agg(F.first("text").alias("text"), F.count("*").alias("times"))

@@ -13,7 +13,7 @@ read.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,7 @@ from newsprism.llm.words import PUNCTUATION, Block, Words, find_words, mix, stre
 
 TABLE_BITS = 22
 PREFIXES = (4, 5, 6)
-TOKENS_AT_ONCE = 1 << 20
+TOKENS_AT_ONCE = 1 << 19
 RESULT = "struct<score: double, n_toxic: bigint, spans: array<struct<start: int, end: int, probability: double>>>"
 
 
@@ -61,20 +61,25 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Column, per_
     features, counts = [], []
     for block in text_blocks(sample.column("text").combine_chunks()):
         words = find_words(block, PUNCTUATION)
-        features.append(token_features(words))
+        features.append(token_features(words).astype(np.int32))
         counts.append(words.per_document)
     if not features or not toxic.any() or toxic.all():
         return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), np.zeros((2, 2)), np.array([_logit(toxic), 0, 0, 0]))
+    place = np.zeros(1 << TABLE_BITS, np.int32)
+    for block in features:
+        place[block] = 1
+    known = np.flatnonzero(place)
+    place[known] = np.arange(len(known))
+    for block in features:
+        block[:] = place[block]
     features, counts = np.concatenate(features), np.concatenate(counts)
-    known = np.unique(features.astype(np.int32))
-    features = np.searchsorted(known, features.astype(np.int32)).astype(np.int32)
     owner = np.repeat(np.arange(len(counts)), counts)
     marked = _toxic_tokens(features, owner, toxic, len(known)) & toxic[owner]
     chosen, pieces = _pieces(counts, marked)
     fitted = chain.fit(features[chosen], pieces, marked[chosen], len(known), rounds=100)
     weights = np.zeros(1 << TABLE_BITS, np.float32)
     weights[known] = fitted.weights
-    p = chain.marginals(fitted.transitions, fitted.weights[features].sum(1), counts)
+    p = chain.marginals(fitted.transitions, chain.total_weights(fitted.weights, features), counts)
     return ToxicityModel(weights, fitted.transitions, chain.fit_logistic(_summary(p, counts), toxic))
 
 
@@ -85,10 +90,13 @@ def _logit(labels: np.ndarray) -> float:
 
 def _toxic_tokens(features: np.ndarray, owner: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
     """Tokens with a feature that several toxic documents share and clean ones hardly have."""
-    pairs = np.unique(np.concatenate([np.unique(owner * size + column) for column in features.T]))
-    document, feature = pairs // size, pairs % size
-    bad = np.bincount(feature[toxic[document]], minlength=size)
-    good = np.bincount(feature[~toxic[document]], minlength=size)
+    bad, good = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    for some in np.array_split(np.arange(len(toxic)), len(owner) // TOKENS_AT_ONCE + 1):
+        own = slice(*np.searchsorted(owner, [some[0], some[-1] + 1]))
+        pairs = np.unique(owner[own, None] * size + features[own])
+        document, feature = pairs // size, pairs % size
+        bad += np.bincount(feature[toxic[document]], minlength=size)
+        good += np.bincount(feature[~toxic[document]], minlength=size)
     rate = (bad + 0.1) / (toxic.sum() + 1), (good + 0.1) / ((~toxic).sum() + 1)
     return ((bad >= 3) & (rate[0] > 10 * rate[1]))[features].any(1)
 
@@ -123,45 +131,48 @@ def toxicity(model: ToxicityModel) -> Callable[[Column], Column]:
     Spans hold character offsets (end excluded) of runs of tokens that are
     toxic with a probability of a half or more, and the highest such probability.
     """
-    def score(texts: pa.Array) -> pa.Array:
-        done, held, tokens = [], [], 0
-        for block in text_blocks(texts):
-            words = find_words(block, PUNCTUATION)
-            held.append((block, words, model.weights[token_features(words)].sum(1)))
-            tokens += len(words.starts)
-            if tokens >= TOKENS_AT_ONCE:
-                done.append(_results(model, held))
-                held, tokens = [], 0
-        if held:
-            done.append(_results(model, held))
-        return pa.concat_arrays(done) if done else pa.array([], _result_type())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # results leave by a few blocks, so that no batch is held with all its tokens
+        for texts in batches:
+            held, tokens = [], 0
+            for block in text_blocks(texts):
+                held.append(_tokens(model, block))
+                tokens += len(held[-1].evidence)
+                if tokens >= TOKENS_AT_ONCE:
+                    yield _results(model, held)
+                    held, tokens = [], 0
+            if held:
+                yield _results(model, held)
 
     return F.arrow_udf(score, RESULT)
 
 
-def _result_type() -> pa.DataType:
-    span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())])
-    return pa.struct([("score", pa.float64()), ("n_toxic", pa.int64()), ("spans", pa.list_(span))])
+class _Tokens(NamedTuple):
+    per_document: np.ndarray
+    evidence: np.ndarray
+    starts: np.ndarray  #: in characters of the document
+    ends: np.ndarray
 
 
-def _results(model: ToxicityModel, held: list[tuple[Block, Words, np.ndarray]]) -> pa.Array:
-    counts = np.concatenate([w.per_document for _, w, _ in held])
-    p = chain.marginals(model.transitions, np.concatenate([e for *_, e in held]), counts)
+def _tokens(model: ToxicityModel, block: Block) -> _Tokens:
+    words = find_words(block, PUNCTUATION)
+    place = np.cumsum((block.data & 0xC0) != 0x80, dtype=np.int32)  # characters up to and including each byte
+    begin = np.repeat(np.r_[np.int32(0), place][block.offsets[:-1]], words.per_document)
+    return _Tokens(words.per_document, model.weights[token_features(words)].sum(1), place[words.starts] - 1 - begin, place[words.ends - 1] - begin)
+
+
+def _results(model: ToxicityModel, held: list[_Tokens]) -> pa.Array:
+    counts, evidence, starts, ends = map(np.concatenate, zip(*held, strict=True))
+    p = chain.marginals(model.transitions, evidence, counts)
     scores = chain.logistic(model.document, _summary(p, counts))
     owner = np.repeat(np.arange(len(counts)), counts)
     hits = np.flatnonzero(p >= 0.5)
     new = np.ones(len(hits), bool)
     new[1:] = (np.diff(hits) > 1) | (np.diff(owner[hits]) > 0)
     runs = np.flatnonzero(new)
-    starts, ends = [], []
-    for block, words, _ in held:
-        place = np.cumsum((block.data & 0xC0) != 0x80)  # characters up to and including each byte
-        begin = np.r_[0, place][np.repeat(block.offsets[:-1], words.per_document)]
-        starts.append(place[words.starts] - 1 - begin)
-        ends.append(place[words.ends - 1] - begin)
     last = np.r_[runs[1:], len(hits)][: len(runs)] - 1
     spans = pa.StructArray.from_arrays([
-        pa.array(np.concatenate(starts)[hits[runs]].astype(np.int32)), pa.array(np.concatenate(ends)[hits[last]].astype(np.int32)),
+        pa.array(starts[hits[runs]]), pa.array(ends[hits[last]]),
         pa.array(np.maximum.reduceat(p[hits], runs) if len(runs) else np.zeros(0))], ["start", "end", "probability"])
     where = np.r_[0, np.cumsum(np.bincount(owner[hits[runs]], minlength=len(counts)))].astype(np.int32)
     return pa.StructArray.from_arrays([

@@ -6,12 +6,13 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from newsprism.llm import bpe, components, decontamination, host_rules, jobs, language_model, license_rules, ngram_trie, parity_join, repeated_spans, toxicity, url_lists
+from newsprism.llm import bpe, components, decontamination, host_rules, jobs, language_model, license_rules, ngram_trie, parity_join, repeated_spans, toxicity, url_lists, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -309,3 +310,23 @@ def test_empty_table(spark):
     assert parity_join.near_duplicates(none).count() == 0
     assert repeated_spans.remove_repeats(none.withColumnRenamed("id", "doc_id")).count() == 0
     assert language_model.score_texts(none.withColumn("training", F.lit(True))).count() == 0
+
+
+def test_common_blocks_are_found_in_packed_pieces():
+    texts = [" ".join(f"w{n}" for n in range(k, k + 300)) for k in (0, 1, 5000)]
+    batches = [pa.RecordBatch.from_pydict({"text": [t]}) for t in texts]
+    pieces = [p for b in batches for p in parity_join._blocks(5, 80, 3)(iter([b]))]
+    assert sum(p.nbytes for p in pieces) < 9 * 3 * 300  # 8 bytes a block, of which a set has fewer than shingles
+    found = [parity_join._common_blocks(t) for t in (pa.Table.from_batches(pieces).filter(pc.field("shard") == k) for k in range(3)) if len(t)]
+    codes = [b.column("code")[0].as_py() % (1 << 64) >> 32 for b in parity_join._codes(5)(iter([pa.RecordBatch.from_pydict({"id": [k], "text": [t]}) for k, t in enumerate(texts)]))]
+    assert set(pa.concat_tables(found).column("begin").to_pylist()) == set(codes[:2])
+
+
+def test_results_leave_a_batch_in_parts(spark, monkeypatch):
+    texts = pa.array([f"some text number {k} " * 20 for k in range(600)])
+    monkeypatch.setattr(toxicity, "TOKENS_AT_ONCE", 1000)
+    monkeypatch.setattr(toxicity, "text_blocks", lambda column: words.text_blocks(column, 10_000))
+    model = toxicity.ToxicityModel(np.ones(1 << toxicity.TABLE_BITS, np.float32), np.zeros((2, 2)), np.zeros(4))
+    for function in (toxicity.toxicity(model), bpe.encode_and_decode(bpe.read_tokenizer())):
+        parts = list(function.func(iter([texts, texts[:0]])))
+        assert sum(map(len, parts)) == 600 and max(map(len, parts)) <= 256
