@@ -228,3 +228,20 @@ def test_similar_articles_equal_exact_search(spark, sf001):
     exact = vectors.exact_top_k(items.select(F.col("id").alias("query_id"), F.col("embedding").alias("vector")), items, 5, exclude_self=True)
     found = {(r.id, r["rank"]): r.similarity for r in searches.find_similar_articles(spark, sf001).collect()}
     assert found == pytest.approx({(r.query_id, r["rank"]): r.score for r in exact.collect()}, abs=1e-12) and found
+
+
+def test_titles_that_share_a_token_are_checked_where_they_meet(spark, monkeypatch):
+    """Every title has the same words but one; titles and ids are made up for the test."""
+    monkeypatch.setattr(similarity, "BLOCK_IDS", 2)
+    rows = [(f"{k:03}", f"one two three four five six w{k // 5}") for k in range(60)]
+    found = similarity.similar_title_pairs(spark.createDataFrame(rows, "id string, title string"))
+    pairs = {(r.id_a, r.id_b): r.similarity for r in found.collect()}
+    assert pairs == {(a, b): 1.0 if x == y else 6 / 8 for a, x in rows for b, y in rows if a < b}
+    exchanged = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Distinct" not in exchanged and exchanged.index("array_intersect") < exchanged.index("Join")  # no join or grouping follows the check
+
+
+def test_rows_of_a_frequent_key_meet_once_in_buckets(spark):
+    rows = spark.createDataFrame([(1, k, [f"{k}a", f"{k}b"]) for k in range(30)], "key int, item int, ids array<string>")
+    met = similarity._meetings(rows, ["key"], bucket_ids=8)
+    assert sorted(tuple(sorted((r.a.item, r.b.item))) for r in met.collect()) == [(a, b) for a in range(30) for b in range(a, 30)]
