@@ -11,6 +11,8 @@ from __future__ import annotations
 import numpy as np
 
 STEPS = 1024  #: quantisation steps of a binary digit
+#: Words that are looked up at once; each takes a few hundred bytes meanwhile.
+LOOKUPS_AT_ONCE = 1 << 17
 
 
 def quantise(values: np.ndarray) -> np.ndarray:
@@ -83,6 +85,13 @@ class Trie:
     def successors(self, places: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Quantised share of each word among the successors of the context at its place."""
         shares = np.full(len(places), 65535, np.uint16)
+        for k in range(0, len(places), LOOKUPS_AT_ONCE):
+            part = slice(k, k + LOOKUPS_AT_ONCE)
+            self._look_up(places[part], words[part], shares[part])
+        return shares
+
+    def _look_up(self, places: np.ndarray, words: np.ndarray, shares: np.ndarray) -> None:
+        """Put the shares of the words that are found into ``shares``."""
         active = np.flatnonzero(places >= 0)
         low, high = self.bounds[places[active]], self.bounds[places[active] + 1]
         while len(active):
@@ -94,4 +103,3 @@ class Trie:
             shares[active[hit]] = self.shares[middle[hit]]
             low, high = np.where(seen < wanted, middle + 1, low), np.where(seen < wanted, high, middle)
             active, low, high = active[~hit], low[~hit], high[~hit]
-        return shares

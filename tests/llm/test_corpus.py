@@ -3,6 +3,7 @@
 import collections
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -265,6 +266,18 @@ def plain_scores(texts, training):
         yield len(some), sum(words[w] > 0 for w in some), n, base, score
 
 
+def test_looking_up_very_many_words_takes_little_memory():
+    n = 1 << 20
+    trie = ngram_trie.Trie(np.arange(1000, dtype=np.uint64), np.full(1000, 3), np.repeat(np.arange(1000), 3), np.tile(np.arange(3, dtype=np.uint32), 1000), np.ones(3000, int))
+    places, words_ = np.arange(n) % 1001 - 1, (np.arange(n) % 4).astype(np.uint32)
+    tracemalloc.start()
+    shares = trie.successors(places, words_)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ((shares < 65535) == ((places >= 0) & (words_ < 3))).all()
+    assert peak < 64 * n
+
+
 def test_language_model_equals_plain_counting(spark, texts, monkeypatch):
     """Over several blocks; rows without an id and with repeated ones get their own results."""
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 40_000)
