@@ -36,21 +36,32 @@ def _first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield batch.take(first.slice(k, ROWS_AT_ONCE))
 
 
-def _hold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    at, partition, offset, payload, due, emitted = state.getOption or (None, None, None, None, None, False)
-    if state.hasTimedOut:
-        state.update((None, None, None, None, None, True))
-        yield pd.DataFrame({"key": [key[0]], "at": [at], "partition": [partition], "offset": [offset], "payload": [payload]})
-        return
-    best = None if at is None else (at, partition, offset, payload)
-    for rows in batches:
-        for row in rows.itertuples(index=False):
-            found = (row.at, row.partition, row.offset, row.payload)
-            best = found if best is None or found[:3] < best[:3] else best
-            due = int(row.arrived.timestamp() * 1000) if due is None else due
-    if not emitted:
-        state.update((*best, due, False))
-        state.setTimeoutTimestamp(max(due - 1, state.getCurrentWatermarkMs() + 1))
+def _emit(key: tuple, best: tuple, state: GroupState) -> pd.DataFrame:
+    state.update((None, None, None, None, None, True))
+    return pd.DataFrame([(*key, *best)], columns=["key", "at", "partition", "offset", "payload"])
+
+
+def _hold(at_once: bool):
+    """Keep the first message of a key until its time is up, or only until its micro-batch is read."""
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        at, partition, offset, payload, due, emitted = state.getOption or (None, None, None, None, None, False)
+        best = None if at is None else (at, partition, offset, payload)
+        if state.hasTimedOut:
+            yield _emit(key, best, state)
+            return
+        for rows in batches:
+            if emitted:
+                continue
+            for row in rows.itertuples(index=False):
+                found = (row.at, row.partition, row.offset, row.payload)
+                best = found if best is None or found[:3] < best[:3] else best
+                due = int(row.arrived.timestamp() * 1000) if due is None else due
+        if at_once and not emitted:
+            yield _emit(key, best, state)
+        elif not emitted:
+            state.update((*best, due, False))
+            state.setTimeoutTimestamp(max(due - 1, state.getCurrentWatermarkMs() + 1))
+    return run
 
 
 def first_messages(stream: DataFrame, key: str, hold: str) -> DataFrame:
@@ -70,6 +81,6 @@ def first_messages(stream: DataFrame, key: str, hold: str) -> DataFrame:
     # time of arrival, not of the message, moves the clock, so no message is ever too late to count
     clocked = packed.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", hold)
     first = clocked.groupBy("key").applyInPandasWithState(
-        _hold, f"key string, {_ORDER}, payload string", _HELD, "append", GroupStateTimeout.EventTimeTimeout)
+        _hold(hold == "0 seconds"), f"key string, {_ORDER}, payload string", _HELD, "append", GroupStateTimeout.EventTimeTimeout)
     opened = first.select(F.timestamp_micros("at").alias("timestamp"), "partition", "offset", F.from_json("payload", schema).alias("row"))
     return opened.select(*[F.col(c) if c in DELIVERY_ORDER else F.col("row")[c].alias(c) for c in stream.columns])

@@ -3,12 +3,15 @@
 import datetime as dt
 import json
 import tempfile
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from newsprism.plans import articles, inputs
 from newsprism.streaming import articles as streams
+from newsprism.streaming import first_messages
 from newsprism.streaming import trending as trend_streams
 
 
@@ -96,6 +99,15 @@ def test_first_message_wins_whatever_file_brings_it(spark, job):
     assert sorted(map(str, map(tuple, drain("0 seconds").collect()))) == sorted(map(str, {*wanted, new}))
 
 
+def test_a_message_that_waits_for_nothing_is_emitted_with_its_batch():
+    state = SimpleNamespace(getOption=None, hasTimedOut=False, kept=[])
+    state.update = state.kept.append
+    rows = pd.DataFrame({"at": [2, 1], "partition": [0, 0], "offset": [5, 6], "payload": ["{}", "{}"], "arrived": [pd.Timestamp(0), pd.Timestamp(0)]})
+    found = pd.concat(first_messages._hold(True)(("=a",), iter([rows[:1], rows[1:]]), state))
+    assert found[["key", "at", "offset"]].values.tolist() == [["=a", 1, 6]]
+    assert state.kept == [(None, None, None, None, None, True)]
+
+
 def test_index_stream_rewrites_only_the_buckets_of_a_batch(spark):
     tables, out = _folder(), _folder()
     path = f"{tables}/news_messages.parquet"
